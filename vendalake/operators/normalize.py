@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from vendalake.functions import money as M
 from vendalake.functions.crypto import hmac_sha256_hex
 from vendalake.functions.taxonomy import PLATFORMS
 from vendalake.schema import EVENT_COLUMNS, TEXT_LIMITS
+from vendalake.session import ensure_job_settings
 
 SIGNED_PLATFORMS = ["kirvano", "hubla", "braip"]
 
@@ -569,12 +571,20 @@ def _is_object_body() -> Column:
     return F.col("v").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def assess(dl: DataFrame, creds: Credentials) -> DataFrame:
+def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataFrame:
     """Every delivery with its verdicts, first reject reason and canonical fields.
 
     Narrow stages only: parse, extract nodes, type them, decide. Input rows
     must already be distinct per delivery_id.
+
+    With ``materialize`` (the default) the result is persisted (memory, then
+    disk). Accepted events and rejects are both read from it, so each body is
+    parsed once; it also keeps the optimizer from inlining the wide field
+    projections into every consumer's filter, which would evaluate them twice
+    and generate methods too large to compile. Lost blocks are recomputed from
+    lineage.
     """
+    ensure_job_settings(dl.sparkSession)
     platform = F.col("platform")
     base = ["delivery_id", "platform", "received_at", "body", "signature", "token"]
     parsed = dl.select(*base, J.parse(F.col("body")).alias("v"))
@@ -666,11 +676,12 @@ def assess(dl: DataFrame, creds: Credentials) -> DataFrame:
         .when(F.coalesce(F.col("_bad_shape"), F.lit(False)), F.lit("bad_shape"))
         .when(too_long | ~F.coalesce(F.col("_fits"), F.lit(True)), F.lit("out_of_range"))
     )
-    return decided.select(
+    out = decided.select(
         "*",
         reason.alias("reject_reason"),
         mask_secret(platform, F.col("body")).alias("raw_data"),
     )
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if materialize else out
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
@@ -705,6 +716,7 @@ def verify_signatures(dl: DataFrame, creds: Credentials) -> DataFrame:
 
 def verify_tokens(dl: DataFrame, creds: Credentials) -> DataFrame:
     """token_ok and secret_ok for every cakto delivery."""
+    ensure_job_settings(dl.sparkSession)
     cakto = dl.filter(F.col("platform") == "cakto")
     v = J.parse(F.col("body"))
     secret = J.node(v, "secret")

@@ -15,10 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vendalake.operators import dashboard as D
+from vendalake.operators import normalize as NZ
 from vendalake.operators import extracts as X
 from vendalake.operators import library as L
 from vendalake.operators import statistics as S
+from vendalake.plans import ingest as IG
+from vendalake.session import fresh_dir
 from vendalake.sources import tables
+from vendalake.sources.deliveries import distinct_deliveries, read_deliveries as _read_deliveries
 
 
 @dataclass(frozen=True)
@@ -235,3 +239,75 @@ def payload_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.flatten_payload(tables.events(spark, tables_dir))
+
+
+# Ingest ------------------------------------------------------------------------------
+
+def _landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, NZ.Credentials]:
+    landed = distinct_deliveries(tables.deliveries_raw(spark, tables_dir))
+    return landed, NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+
+
+def _assessed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, creds = _landed(spark, tables_dir)
+    return NZ.assess(landed, creds)
+
+
+def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read_deliveries(spark, tables.table_path(tables_dir, "deliveries"))
+
+
+def verify_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, creds = _landed(spark, tables_dir)
+    return NZ.verify_signatures(landed, creds)
+
+
+def verify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, creds = _landed(spark, tables_dir)
+    return NZ.verify_tokens(landed, creds)
+
+
+def quarantine_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.rejects(_assessed(spark, tables_dir))
+
+
+def normalize_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.canonical(NZ.accepted(_assessed(spark, tables_dir)))
+
+
+def normalize_kirvano(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.dialect_rows(_assessed(spark, tables_dir), "kirvano", NZ.KIRVANO_COLUMNS)
+
+
+def normalize_hubla_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.dialect_rows(_assessed(spark, tables_dir), "hubla", NZ.HUBLA_V1_COLUMNS, "v1")
+
+
+def normalize_hubla_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.dialect_rows(_assessed(spark, tables_dir), "hubla", NZ.HUBLA_V2_COLUMNS, "v2")
+
+
+def normalize_braip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.dialect_rows(_assessed(spark, tables_dir), "braip", NZ.BRAIP_COLUMNS)
+
+
+def normalize_cakto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.dialect_rows(_assessed(spark, tables_dir), "cakto", NZ.CAKTO_COLUMNS)
+
+
+def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return NZ.conform_events(NZ.wide_records(_assessed(spark, tables_dir)))
+
+
+def ingest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, creds = _landed(spark, tables_dir)
+    out = fresh_dir(spark, "ingest")
+    return IG.ingest_deliveries(landed, creds, f"{out}/events", f"{out}/rejects", load_id="batch-0001")
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IG.ingest_reconciliation(_assessed(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return IG.reject_summary(NZ.rejects(_assessed(spark, tables_dir)))
