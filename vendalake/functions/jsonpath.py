@@ -111,6 +111,20 @@ def truthy(x: Column) -> Column:
     )
 
 
+def truthy_of(x: Column, k: Column) -> Column:
+    """``truthy`` given the value's already computed JSON type ``k`` (cheaper in wide projections)."""
+    return F.coalesce(
+        F.when(x.isNull() | (k == "VOID"), F.lit(False))
+        .when(k == "STRING", text(x) != F.lit(""))
+        .when(k == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
+        .when(k.isin(NUMERIC_KINDS) | k.startswith("DECIMAL"), F.try_variant_get(x, "$", "double") != 0)
+        .when(k.startswith("ARRAY"), F.coalesce(array_len(x), F.lit(0)) > 0)
+        .when(k.startswith("OBJECT"), k != F.lit("OBJECT<>"))
+        .otherwise(F.lit(True)),
+        F.lit(False),
+    )
+
+
 def first_truthy(*xs: Column) -> Column:
     """``a or b or ... or z``: the first truthy value, else the last one as it is."""
     *head, last = xs

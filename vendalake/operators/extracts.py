@@ -146,14 +146,19 @@ def quick_extract(ev: DataFrame, as_of, hours: int = 24, platform: str | None =
     return scoped.orderBy(*newest_first()).limit(n).select(*QUICK_COLUMNS)
 
 
-def clean_report(df: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+def clean_report(df: DataFrame, labels: dict[str, str] | None = None, passthrough: list[str] | None = None) -> DataFrame:
     """Report form: dates and money coerced (junk becomes NULL), text stripped and
-    missing-text tokens made NULL, then columns renamed to their labels."""
+    missing-text tokens made NULL, then columns renamed to their labels.
+    ``passthrough`` columns are kept as they are."""
     labels = REPORT_LABELS if labels is None else labels
+    keep = set(passthrough or [])
     types = dict(df.dtypes)
     cols = []
     for name in df.columns:
         c = F.col(name)
+        if name in keep:
+            cols.append(c)
+            continue
         if name in REPORT_DATE_COLUMNS:
             c = c if types[name] == "timestamp_ntz" else F.try_to_timestamp(c.cast("string")).cast("timestamp_ntz")
         elif name in REPORT_MONEY_COLUMNS:
@@ -181,37 +186,61 @@ def wall_clock(value: Column) -> Column:
     return F.when(value.rlike(_STAMP), stamp.try_cast("timestamp_ntz"))
 
 
-def cakto_root(v: Column) -> Column:
-    """Cakto's field root: the ``data`` object when present and non-empty, else the payload."""
-    data = J.node(v, "data")
-    return F.when(J.truthy(data), data).otherwise(v)
+def with_payload_times(parsed: DataFrame) -> DataFrame:
+    """Add the payload's own creation and payment time text, by platform.
 
-
-def payload_times(platform: Column, v: Column) -> tuple[Column, Column]:
-    """(source_created_at, paid_at) text of a payload, by platform."""
-    d = cakto_root(v)
+    Needs ``platform`` and the parsed payload ``v``. kirvano: ``created_at``;
+    braip: ``transaction.created_at or created_at`` and ``transaction.paid_at``;
+    cakto (fields under ``data`` when non-empty): ``createdAt or created_at``
+    and ``paidAt``. The JSON nodes and their types are computed in separate
+    projections so each stays small.
+    """
+    p, v = F.col("platform"), F.col("v")
+    keep = [F.col(c) for c in parsed.columns]
+    s1 = parsed.select(
+        "*",
+        F.when(p == "braip", J.node(v, "transaction", "created_at")).alias("_b1"),
+        F.when(p == "braip", J.node(v, "created_at")).alias("_b2"),
+        F.when(p == "cakto", J.node(v, "data")).alias("_cd"),
+    )
+    s2 = s1.select("*", J.kind(F.col("_b1")).alias("_b1k"), J.kind(F.col("_cd")).alias("_cdk"))
+    s3 = s2.select(
+        "*",
+        J.truthy_of(F.col("_b1"), F.col("_b1k")).alias("_b1t"),
+        F.when(p == "cakto", F.when(J.truthy_of(F.col("_cd"), F.col("_cdk")), F.col("_cd")).otherwise(v)).alias("_d"),
+    )
+    s4 = s3.select(
+        "*",
+        J.node(F.col("_d"), "createdAt").alias("_c1"),
+        J.node(F.col("_d"), "created_at").alias("_c2"),
+        J.node(F.col("_d"), "paidAt").alias("_c3"),
+    )
+    s5 = s4.select("*", J.kind(F.col("_c1")).alias("_c1k"))
     created = (
-        F.when(platform == "kirvano", J.text(J.node(v, "created_at")))
-        .when(platform == "braip", J.text(J.first_truthy(J.node(v, "transaction", "created_at"), J.node(v, "created_at"))))
-        .when(platform == "cakto", J.text(J.first_truthy(J.node(d, "createdAt"), J.node(d, "created_at"))))
+        F.when(p == "kirvano", F.try_variant_get(v, "$.created_at", "string"))
+        .when(p == "braip", F.coalesce(F.when(F.col("_b1t"), J.text(F.col("_b1"))), J.text(F.col("_b2"))))
+        .when(
+            p == "cakto",
+            F.coalesce(F.when(J.truthy_of(F.col("_c1"), F.col("_c1k")), J.text(F.col("_c1"))), J.text(F.col("_c2"))),
+        )
     )
     paid = (
-        F.when(platform == "braip", J.text(J.node(v, "transaction", "paid_at")))
-        .when(platform == "cakto", J.text(J.node(d, "paidAt")))
+        F.when(p == "braip", F.try_variant_get(v, "$.transaction.paid_at", "string"))
+        .when(p == "cakto", J.text(F.col("_c3")))
     )
-    return created, paid
+    return s5.select(*keep, created.alias("created_text"), paid.alias("paid_text"))
 
 
 def strip_timezones(ev: DataFrame) -> DataFrame:
     """The payload's own creation and payment times as zone-less wall-clock timestamps."""
     parsed = ev.select("id", "platform", J.parse(F.col("raw_data")).alias("v"))
-    created, paid = payload_times(F.col("platform"), F.col("v"))
+    timed = with_payload_times(parsed)
     obj = J.is_object(F.col("v"))
-    return parsed.select(
+    return timed.select(
         "id",
         "platform",
-        F.when(obj, wall_clock(created)).alias("source_created_at"),
-        F.when(obj, wall_clock(paid)).alias("paid_at"),
+        F.when(obj, wall_clock(F.col("created_text"))).alias("source_created_at"),
+        F.when(obj, wall_clock(F.col("paid_text"))).alias("paid_at"),
     )
 
 

@@ -325,18 +325,6 @@ class Nodes:
 N = Nodes()
 
 
-def _truthy_from_kind(x: Column, k: Column) -> Column:
-    return (
-        F.when(x.isNull() | (k == "VOID"), F.lit(False))
-        .when(k == "STRING", J.text(x) != F.lit(""))
-        .when(k == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
-        .when(k.isin(J.NUMERIC_KINDS) | k.startswith("DECIMAL"), F.try_variant_get(x, "$", "double") != 0)
-        .when(k.startswith("ARRAY"), F.coalesce(J.array_len(x), F.lit(0)) > 0)
-        .when(k.startswith("OBJECT"), k != F.lit("OBJECT<>"))
-        .otherwise(F.lit(True))
-    )
-
-
 def _money(prefix: str, dec: Column, dbl: Column) -> dict[str, Column]:
     """Raw (exact, double) money of a dialect; rounding and range checks run in a later stage."""
     return {f"_{prefix}_dec": dec, f"_{prefix}_dbl": dbl}
@@ -591,7 +579,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
     # Cakto reads its fields under ``data`` when that is a non-empty object.
     data = J.node(F.col("v"), "data")
     data_k = J.kind(data)
-    data_truthy = _truthy_from_kind(data, data_k)
+    data_truthy = J.truthy_of(data, data_k)
     rooted = parsed.select(
         *base,
         "v",
@@ -621,7 +609,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
     kinds = nodes.select("*", *[J.kind(F.col(n)).alias(f"{n}__k") for n in names if n in N.need_kind])
     truth = kinds.select(
         "*",
-        *[_truthy_from_kind(F.col(n), F.col(f"{n}__k")).alias(f"{n}__t") for n in names if n in N.need_truth],
+        *[J.truthy_of(F.col(n), F.col(f"{n}__k")).alias(f"{n}__t") for n in names if n in N.need_truth],
         *[c.alias(f"{n}__n{t}") for n in names if n in N.need_number
           for t, c in zip("df", M.node_number(F.col(n), F.col(f"{n}__k")))],
         version.alias("hubla_version"),

@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vendalake.operators import dashboard as D
 from vendalake.operators import normalize as NZ
 from vendalake.operators import extracts as X
+from vendalake.operators import forecast as FC
+from vendalake.operators import quality as Q
 from vendalake.operators import library as L
 from vendalake.operators import statistics as S
+from vendalake.operators import backups as BK
+from vendalake.plans import dashboard as DB
+from vendalake.plans import exports as EX
 from vendalake.plans import ingest as IG
 from vendalake.session import fresh_dir
 from vendalake.sources import tables
@@ -311,3 +316,90 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IG.reject_summary(NZ.rejects(_assessed(spark, tables_dir)))
+
+
+# Quality, identity and forecasting -----------------------------------------------------
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.redelivery_report(tables.events(spark, tables_dir))
+
+
+def approx_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.approx_unique_customers(tables.events(spark, tables_dir))
+
+
+def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.delivery_lag_quantiles(tables.events(spark, tables_dir))
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.customer_identity_groups(tables.events(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.daily_revenue_forecast(tables.events(spark, tables_dir))
+
+
+# Reports and exports -------------------------------------------------------------------
+
+def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return DB.dashboard_report(ev, w.first_day, w.last_day)
+
+
+def pdf_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    root = fresh_dir(spark, "pdf-report")
+    rows = []
+    for name, df in DB.pdf_report(ev, w.first_day, w.last_day).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        rows.append((name, EX.written_rows(spark, f"{root}/{name}")))
+    return spark.createDataFrame(rows, EX.RESULT_SCHEMA)
+
+
+def export_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = tables.events(spark, tables_dir)
+    return EX.export_by_platform(X.select_available(ev), fresh_dir(spark, "export-by-platform"))
+
+
+def excel_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return EX.excel_export(ev, fresh_dir(spark, "excel-export"), w.as_of, w.days)
+
+
+def scheduled_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return EX.scheduled_export(ev, fresh_dir(spark, "scheduled-export"), w.as_of, w.days, backup=True)
+
+
+def quick_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return EX.quick_export(ev, fresh_dir(spark, "quick-export"), w.as_of, hours=w.hours)
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = tables.events(spark, tables_dir)
+    return EX.export_csv(ev, fresh_dir(spark, "export-csv"))
+
+
+def export_stats_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return EX.export_stats_bundle(ev, fresh_dir(spark, "stats-bundle"), w.as_of, w.days)
+
+
+def export_analysis_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev = tables.events(spark, tables_dir)
+    return EX.export_analysis_bundle(ev, fresh_dir(spark, "analysis-bundle"))
+
+
+def backup_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return EX.backup_snapshot(ev, fresh_dir(spark, "backups"), w.as_of)
+
+
+def rotate_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BK.rotate_backups(tables.backup_files(spark, tables_dir))
+
+
+def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.scan_events(spark, tables.table_path(tables_dir, "sales_events"))
