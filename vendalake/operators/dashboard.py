@@ -30,7 +30,7 @@ def classify_events(ev: DataFrame) -> DataFrame:
     return ev.select("id", "platform", "event_type", event_class().alias("event_class"))
 
 
-def _class_measures() -> list[Column]:
+def class_measures() -> list[Column]:
     sale, abandon, refund = is_class("sale"), is_class("abandon"), is_class("refund")
     return [
         sum0(F.when(sale, F.col("amount"))).alias("sales_value"),
@@ -43,14 +43,14 @@ def _class_measures() -> list[Column]:
 def kpi_summary(ev: DataFrame, start=None, end=None, platform=None, as_of=None) -> DataFrame:
     """One row: sales, abandoned and refunded value, and the number of sales."""
     scoped = dashboard_scope(ev, start, end, platform, as_of)
-    return scoped.agg(*_class_measures())
+    return scoped.agg(*class_measures())
 
 
 def daily_platform_kpis(ev: DataFrame) -> DataFrame:
     """kpi_summary's measures per calendar day and platform over the whole table."""
     return (
         ev.groupBy(F.to_date("created_at").alias("date"), "platform")
-        .agg(*_class_measures())
+        .agg(*class_measures())
     )
 
 

@@ -26,7 +26,9 @@ from vendalake.plans import dashboard as DB
 from vendalake.plans import exports as EX
 from vendalake.plans import ingest as IG
 from vendalake.session import fresh_dir
-from vendalake.sources import tables
+from vendalake.sources import eventstore, tables
+from vendalake.streaming import ingest as SI
+from vendalake.streaming import kpis as SK
 from vendalake.sources.deliveries import distinct_deliveries, read_deliveries as _read_deliveries
 
 
@@ -403,3 +405,34 @@ def rotate_backups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.scan_events(spark, tables.table_path(tables_dir, "sales_events"))
+
+
+# Streaming -----------------------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-ingest")
+    creds = NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+    landing = tables.stream_source(tables.table_path(tables_dir, "deliveries"))
+    SI.stream_ingest(spark, landing, creds, f"{root}/events", f"{root}/rejects", f"{root}/checkpoint")
+    return eventstore.read_table(spark, f"{root}/events").drop("event_date", "load_id")
+
+
+def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-rejects")
+    creds = NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+    landing = tables.stream_source(tables.table_path(tables_dir, "deliveries"))
+    return SI.stream_reject_counts(spark, landing, creds, root, f"{root}/checkpoint")
+
+
+def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-kpis")
+    source = tables.stream_source(tables.table_path(tables_dir, "sales_events"))
+    SK.stream_daily_kpis(spark, source, f"{root}/kpis", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/kpis")
+
+
+def stream_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-customers")
+    source = tables.stream_source(tables.table_path(tables_dir, "sales_events"))
+    SK.stream_unique_customers(spark, source, f"{root}/customers", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/customers")

@@ -30,17 +30,25 @@ def with_partitions(events: DataFrame, load_id: str) -> DataFrame:
     )
 
 
-def write_load(events: DataFrame, path: str, load_id: str, sort_within: bool = True) -> None:
-    """Write one load into the table, replacing that load's earlier files (if any).
+def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition on (event_date, platform, created_at) and sort within partitions.
 
-    Rows are clustered by ``event_date`` before the write so each task writes
-    few files per date folder, and sorted by platform and time inside each file
-    so Parquet min/max statistics prune well.
+    Range boundaries come from a sample, so a peak day or a dominant platform
+    is split over several tasks instead of landing in one; each task writes few
+    files per date folder, with non-overlapping, sorted key ranges that make
+    Parquet min/max statistics prune well.
     """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["event_date", "platform", "created_at"]
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
+def write_load(events: DataFrame, path: str, load_id: str, cluster: bool = True) -> None:
+    """Write one load into the table, replacing that load's earlier files (if any)."""
     ensure_job_settings(events.sparkSession)
     out = with_partitions(events, load_id)
-    if sort_within:
-        out = out.repartition("event_date").sortWithinPartitions("platform", "created_at")
+    if cluster:
+        out = clustered(out)
     out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 

@@ -54,3 +54,15 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backup_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, "backup_files"), BACKUP_FILES_SCHEMA)
+
+
+def stream_source(path: str) -> str:
+    """A path the streaming file source accepts for ``path``.
+
+    The streaming source lists a folder or a glob; a single file is turned into
+    a glob matching exactly that file (its last character as a one-letter
+    character class).
+    """
+    if path.endswith("/") or not path.endswith(".parquet"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
