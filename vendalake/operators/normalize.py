@@ -559,28 +559,23 @@ def _is_object_body() -> Column:
     return F.col("v").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataFrame:
-    """Every delivery with its verdicts, first reject reason and canonical fields.
+_BASE = ["delivery_id", "platform", "received_at", "body", "signature", "token"]
+_STAGE_CACHE: dict[tuple, list[list[Column]]] = {}
 
-    Narrow stages only: parse, extract nodes, type them, decide. Input rows
-    must already be distinct per delivery_id.
 
-    With ``materialize`` (the default) the result is persisted (memory, then
-    disk). Accepted events and rejects are both read from it, so each body is
-    parsed once; it also keeps the optimizer from inlining the wide field
-    projections into every consumer's filter, which would evaluate them twice
-    and generate methods too large to compile. Lost blocks are recomputed from
-    lineage.
+def _stage_columns(creds: Credentials) -> list[list[Column]]:
+    """The column lists of the assessment stages (built once per session and credentials).
+
+    Building these expressions takes thousands of calls into the JVM, so they
+    are reused by every assessment of the session (streaming micro-batches
+    included).
     """
-    ensure_job_settings(dl.sparkSession)
     platform = F.col("platform")
-    base = ["delivery_id", "platform", "received_at", "body", "signature", "token"]
-    parsed = dl.select(*base, J.parse(F.col("body")).alias("v"))
-    # Cakto reads its fields under ``data`` when that is a non-empty object.
+    base = _BASE
     data = J.node(F.col("v"), "data")
     data_k = J.kind(data)
     data_truthy = J.truthy_of(data, data_k)
-    rooted = parsed.select(
+    rooted = [
         *base,
         "v",
         _is_object_body().alias("is_object"),
@@ -589,7 +584,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
             platform == "cakto",
             F.coalesce(data_truthy & ~data_k.startswith("OBJECT"), F.lit(False)),
         ).alias("cakto_data_bad"),
-    )
+    ]
     names = [name for specs in NODES.values() for name, _, _ in specs]
     # Build the dialect expressions first: they record which nodes need a type
     # or a truthiness column, so the stages below compute only those.
@@ -605,15 +600,15 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
                 node_cols.append(
                     F.when(platform == plat, F.try_variant_get(F.col(root), J.path_of(*keys), "string")).alias(f"{name}__s")
                 )
-    nodes = rooted.select(*base, "is_object", "cakto_data_bad", *node_cols)
-    kinds = nodes.select("*", *[J.kind(F.col(n)).alias(f"{n}__k") for n in names if n in N.need_kind])
-    truth = kinds.select(
+    nodes = [*base, "is_object", "cakto_data_bad", *node_cols]
+    kinds = ["*", *[J.kind(F.col(n)).alias(f"{n}__k") for n in names if n in N.need_kind]]
+    truth = [
         "*",
         *[J.truthy_of(F.col(n), F.col(f"{n}__k")).alias(f"{n}__t") for n in names if n in N.need_truth],
         *[c.alias(f"{n}__n{t}") for n in names if n in N.need_number
           for t, c in zip("df", M.node_number(F.col(n), F.col(f"{n}__k")))],
         version.alias("hubla_version"),
-    )
+    ]
     money_raw = ["_amount_dec", "_amount_dbl", "_commission_dec", "_commission_dbl"]
     all_fields = TEXT_FIELDS + WIDE_FIELDS + ["_bad_shape"]
 
@@ -637,8 +632,8 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
         return out.cast("string")
 
     # Raw money per platform, materialised once before rounding and range checks.
-    money = truth.select("*", *[routed(f).alias(f) for f in money_raw])
-    decided = money.select(
+    money = ["*", *[routed(f).alias(f) for f in money_raw]]
+    decided = [
         *base,
         "is_object",
         "hubla_version",
@@ -650,7 +645,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
         M.to_money(F.col("_commission_dec")).alias("commission_amount"),
         (M.fits(F.col("_amount_dec"), F.col("_amount_dbl"))
          & M.fits(F.col("_commission_dec"), F.col("_commission_dbl"))).alias("_fits"),
-    )
+    ]
     too_long = F.lit(False)
     for col, limit in TEXT_LIMITS.items():
         if limit is not None and col in TEXT_FIELDS:
@@ -664,11 +659,33 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
         .when(F.coalesce(F.col("_bad_shape"), F.lit(False)), F.lit("bad_shape"))
         .when(too_long | ~F.coalesce(F.col("_fits"), F.lit(True)), F.lit("out_of_range"))
     )
-    out = decided.select(
-        "*",
-        reason.alias("reject_reason"),
-        mask_secret(platform, F.col("body")).alias("raw_data"),
+    final = ["*", reason.alias("reject_reason"), mask_secret(platform, F.col("body")).alias("raw_data")]
+    return [rooted, nodes, kinds, truth, money, decided, final]
+
+
+def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataFrame:
+    """Every delivery with its verdicts, first reject reason and canonical fields.
+
+    Narrow stages only: parse, extract nodes, type them, decide. Input rows
+    must already be distinct per delivery_id.
+
+    With ``materialize`` (the default) the result is persisted (memory, then
+    disk). Accepted events and rejects are both read from it, so each body is
+    parsed once; it also keeps the optimizer from inlining the wide field
+    projections into every consumer's filter, which would evaluate them twice
+    and generate methods too large to compile. Lost blocks are recomputed from
+    lineage.
+    """
+    spark = dl.sparkSession
+    ensure_job_settings(spark)
+    key = (
+        id(spark), creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
     )
+    if key not in _STAGE_CACHE:
+        _STAGE_CACHE[key] = _stage_columns(creds)
+    out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
+    for cols in _STAGE_CACHE[key]:
+        out = out.select(*cols)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if materialize else out
 
 
