@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from vendalake.schema import DELIVERY_SCHEMA
 
 
-def distinct_deliveries(landed: DataFrame) -> DataFrame:
+def distinct_deliveries(landed: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per delivery_id (rows repeating an id are identical copies).
 
-    A single hash shuffle on ``delivery_id``; the map side already drops copies
-    that land in the same file split.
+    A single hash shuffle on ``delivery_id`` into ``partitions`` parts (default:
+    ``spark.sql.shuffle.partitions``); the de-duplication then runs inside each
+    part without another shuffle. The part count is explicit because parsing
+    and authenticating bodies is CPU-heavy per byte: adaptive coalescing by
+    bytes would leave too few tasks for it.
     """
-    return landed.dropDuplicates(["delivery_id"])
+    n = partitions or int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landed.repartition(n, "delivery_id").dropDuplicates(["delivery_id"])
 
 
 def read_deliveries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
