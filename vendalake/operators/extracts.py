@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vendalake.functions import jsonpath as J
 from vendalake.functions.scopes import bounds_scope, last_scope, platform_filter, to_datetime
+from vendalake.session import ensure_job_settings
 
 # Export wish list: 15 basic columns, then 20 optional ones, in output order.
 BASIC_COLUMNS = [
@@ -233,6 +234,7 @@ def with_payload_times(parsed: DataFrame) -> DataFrame:
 
 def strip_timezones(ev: DataFrame) -> DataFrame:
     """The payload's own creation and payment times as zone-less wall-clock timestamps."""
+    ensure_job_settings(ev.sparkSession)
     parsed = ev.select("id", "platform", J.parse(F.col("raw_data")).alias("v"))
     timed = with_payload_times(parsed)
     obj = J.is_object(F.col("v"))
@@ -290,6 +292,7 @@ def _leaf_levels(rows: DataFrame, max_depth: int = 64) -> DataFrame:
 
 def payload_leaves(ev: DataFrame) -> DataFrame:
     """(platform, row_id, keys, path, json_type) for every leaf of every object payload."""
+    ensure_job_settings(ev.sparkSession)
     parsed = ev.select("platform", F.col("id").alias("row_id"), J.parse(F.col("raw_data")).alias("v"))
     return _leaf_levels(parsed.filter(J.is_object(F.col("v"))))
 

@@ -560,6 +560,26 @@ def _is_object_body() -> Column:
 
 
 _BASE = ["delivery_id", "platform", "received_at", "body", "signature", "token"]
+
+_NUMERIC_SQL = " OR ".join([f"{{k}} = '{t}'" for t in J.NUMERIC_KINDS] + ["startswith({k}, 'DECIMAL')"])
+
+
+class SqlStage(list):
+    """A projection stage given as SQL expression text."""
+
+
+def _truthy_sql(name: str) -> str:
+    """SQL text of ``J.truthy_of`` for node column ``name`` and its type column."""
+    x, k = f"`{name}`", f"`{name}__k`"
+    return (
+        f"coalesce(CASE WHEN {x} IS NULL OR {k} = 'VOID' THEN false "
+        f"WHEN {k} = 'STRING' THEN try_variant_get({x}, '$', 'string') <> '' "
+        f"WHEN {k} = 'BOOLEAN' THEN try_variant_get({x}, '$', 'boolean') "
+        f"WHEN {_NUMERIC_SQL.format(k=k)} THEN try_variant_get({x}, '$', 'double') <> 0 "
+        f"WHEN startswith({k}, 'ARRAY') THEN coalesce(array_size(try_variant_get({x}, '$', 'array<variant>')), 0) > 0 "
+        f"WHEN startswith({k}, 'OBJECT') THEN {k} <> 'OBJECT<>' "
+        f"ELSE true END, false)"
+    )
 _STAGE_CACHE: dict[tuple, list[list[Column]]] = {}
 
 
@@ -591,20 +611,25 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
     fields = {p: fn() for p, fn in DIALECTS.items()}
     version = _hubla_version()
     secret_ok = _secret_ok(creds)
-    node_cols = []
+    # The three node stages are SQL text: one call into the JVM per stage
+    # instead of several per column.
+    node_sql = []
     for plat, specs in NODES.items():
         for name, root, keys in specs:
+            path = J.path_of(*keys)
             if name in N.need_var:
-                node_cols.append(F.when(platform == plat, J.node(F.col(root), *keys)).alias(name))
+                node_sql.append(
+                    f"CASE WHEN platform = '{plat}' THEN try_variant_get({root}, \"{path}\", 'variant') END AS `{name}`"
+                )
             if name in N.need_text:
-                node_cols.append(
-                    F.when(platform == plat, F.try_variant_get(F.col(root), J.path_of(*keys), "string")).alias(f"{name}__s")
+                node_sql.append(
+                    f"CASE WHEN platform = '{plat}' THEN try_variant_get({root}, \"{path}\", 'string') END AS `{name}__s`"
                 )
-    nodes = [*base, "is_object", "cakto_data_bad", *node_cols]
-    kinds = ["*", *[J.kind(F.col(n)).alias(f"{n}__k") for n in names if n in N.need_kind]]
+    nodes = SqlStage([*base, "is_object", "cakto_data_bad", *node_sql])
+    kinds = SqlStage(["*", *[f"schema_of_variant(`{n}`) AS `{n}__k`" for n in names if n in N.need_kind]])
+    truth_sql = SqlStage(["*", *[f"{_truthy_sql(n)} AS `{n}__t`" for n in names if n in N.need_truth]])
     truth = [
         "*",
-        *[J.truthy_of(F.col(n), F.col(f"{n}__k")).alias(f"{n}__t") for n in names if n in N.need_truth],
         *[c.alias(f"{n}__n{t}") for n in names if n in N.need_number
           for t, c in zip("df", M.node_number(F.col(n), F.col(f"{n}__k")))],
         version.alias("hubla_version"),
@@ -660,7 +685,7 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
         .when(too_long | ~F.coalesce(F.col("_fits"), F.lit(True)), F.lit("out_of_range"))
     )
     final = ["*", reason.alias("reject_reason"), mask_secret(platform, F.col("body")).alias("raw_data")]
-    return [rooted, nodes, kinds, truth, money, decided, final]
+    return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 
 def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataFrame:
@@ -685,7 +710,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
         _STAGE_CACHE[key] = _stage_columns(creds)
     out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
     for cols in _STAGE_CACHE[key]:
-        out = out.select(*cols)
+        out = out.selectExpr(*cols) if isinstance(cols, SqlStage) else out.select(*cols)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if materialize else out
 
 
@@ -728,8 +753,10 @@ def verify_tokens(dl: DataFrame, creds: Credentials) -> DataFrame:
     if creds.payload_secret is None:
         secret_ok = F.lit(True)
     else:
+        trimmed = F.btrim(F.col("body"), F.lit(" \t\n\r"))
+        one_object = J.is_object(v) & trimmed.startswith("{") & trimmed.endswith("}")
         secret_ok = F.coalesce(
-            J.is_object(v) & J.is_string(secret) & (J.text(secret) == F.lit(creds.payload_secret)),
+            one_object & J.is_string(secret) & (J.text(secret) == F.lit(creds.payload_secret)),
             F.lit(False),
         )
     return cakto.select("delivery_id", _token_ok(creds).alias("token_ok"), secret_ok.alias("secret_ok"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vendalake.operators.extracts import wall_clock, with_payload_times
 from vendalake.functions import jsonpath as J
 from vendalake.schema import MONEY_SUM
+from vendalake.session import ensure_job_settings, work_root
 
 # Columns whose equality (NULL equal to NULL) makes two stored rows copies of one notification.
 COPY_KEY = [
@@ -50,6 +51,7 @@ def delivery_lag_quantiles(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
     filtering them first would make the optimizer copy the whole payload-time
     expression into the filter.
     """
+    ensure_job_settings(ev.sparkSession)
     parsed = ev.select("platform", "created_at", J.parse(F.col("raw_data")).alias("v"))
     source = F.when(J.is_object(F.col("v")), wall_clock(F.col("created_text")))
     lag = (
@@ -88,10 +90,7 @@ def customer_identity_groups(ev: DataFrame, checkpoint_every: int = 4) -> DataFr
     Rounds repeat until no label changes; lineage is cut with reliable
     checkpoints so long chains stay cheap to plan and survive executor loss.
     """
-    spark = ev.sparkSession
-    from vendalake.session import work_root
-
-    work_root(spark)  # makes sure a checkpoint folder is set
+    work_root(ev.sparkSession)  # makes sure a checkpoint folder is set
     links = identity_links(ev).persist()
     labels = links.select("email").distinct().select("email", F.col("email").alias("label"))
     rounds = 0
