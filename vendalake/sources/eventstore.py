@@ -63,19 +63,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, path)
 
 
+def load_dates(df: DataFrame, date_col: str) -> list:
+    """The distinct dates of one load (a handful of days, collected to prune partitions)."""
+    return [r[0] for r in df.select(date_col).distinct().collect()]
+
+
 def new_rows_only(spark: SparkSession, events: DataFrame, path: str, load_id: str) -> DataFrame:
     """Drop rows whose id another load already stored.
 
     An event keeps its date for ever (``created_at`` is the arrival time), so
-    the check joins on ``(event_date, id)``: dynamic partition pruning limits
-    the scan of the existing table to the dates this load touches.
+    only the date folders this load touches can hold its ids: their list is
+    collected (a handful of days per load) and used as a partition filter, so
+    the anti-join reads the ``id`` column of those folders only.
     """
     if not exists(spark, path):
         return events
+    keyed = events.withColumn("event_date", F.to_date("created_at"))
+    dates = load_dates(keyed, "event_date")
+    if not dates:
+        return events
     stored = (
         read_table(spark, path)
-        .filter(F.col("load_id") != F.lit(load_id))
+        .filter(F.col("event_date").isin(dates) & (F.col("load_id") != F.lit(load_id)))
         .select("id", "event_date")
     )
-    keyed = events.withColumn("event_date", F.to_date("created_at"))
     return keyed.join(stored, ["event_date", "id"], "left_anti").drop("event_date")
