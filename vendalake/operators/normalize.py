@@ -325,12 +325,17 @@ class Nodes:
 N = Nodes()
 
 
+def _when_wide(wide: bool, make) -> dict[str, Column]:
+    """Extra fields of the wide records, built only when they are asked for."""
+    return make() if wide else {}
+
+
 def _money(prefix: str, dec: Column, dbl: Column) -> dict[str, Column]:
     """Raw (exact, double) money of a dialect; rounding and range checks run in a later stage."""
     return {f"_{prefix}_dec": dec, f"_{prefix}_dbl": dbl}
 
 
-def _kirvano() -> dict[str, Column]:
+def _kirvano(wide: bool = True) -> dict[str, Column]:
     price = M.brl_clean(N.text("k_total_price"))
     dec, dbl = M.text_number(price)
     use = N.truthy("k_total_price")
@@ -350,13 +355,15 @@ def _kirvano() -> dict[str, Column]:
         "status": N.text("k_status"),
         "utm_source": N.text("k_utm_source"),
         "utm_medium": N.text("k_utm_medium"),
-        "customer_phone": N.text("k_cust_phone"),
-        "offer_id": N.text("k_offer_id"),
-        "offer_name": N.text("k_offer_name"),
-        "utm_campaign": N.text("k_utm_campaign"),
-        "source_created_at": N.text("k_created_at"),
         "products_count": F.coalesce(J.array_len(N.v("k_products")), F.lit(0)),
         "_bad_shape": N.bad_block("k_customer") | N.bad_block("k_payment") | N.bad_block("k_utm") | products_bad,
+        **_when_wide(wide, lambda: {
+            "customer_phone": N.text("k_cust_phone"),
+            "offer_id": N.text("k_offer_id"),
+            "offer_name": N.text("k_offer_name"),
+            "utm_campaign": N.text("k_utm_campaign"),
+            "source_created_at": N.text("k_created_at"),
+        }),
     }
 
 
@@ -376,7 +383,7 @@ def _name_of(first: str, last: str) -> Column:
     return J.strip(joined)
 
 
-def _hubla() -> dict[str, Column]:
+def _hubla(wide: bool = True) -> dict[str, Column]:
     version = F.col("hubla_version")
     v1, v2 = version == "v1", version == "v2"
     sub_payer, payer, user = N.present("h_sub_payer"), N.present("h_payer"), N.present("h_user")
@@ -420,16 +427,18 @@ def _hubla() -> dict[str, Column]:
         "status": F.when(v2, F.when(sub, N.text("h_sub_status")).when(invoice, N.text("h_inv_status"))),
         "utm_source": pick(N.text("h_utm_source")),
         "utm_medium": pick(N.text("h_utm_medium")),
-        "customer_phone": pick(N.text("h_user_phone")),
         "_bad_shape": (
             N.string("h_event")
             | (v2 & N.obj("h_inv_amount") & tc_text_bad)
             | (~N.truthy("h_type") & N.obj("h_event") & (N.k("h_event") != F.lit("OBJECT<>")))
         ),
+        **_when_wide(wide, lambda: {
+            "customer_phone": pick(N.text("h_user_phone")),
+        }),
     }
 
 
-def _braip() -> dict[str, Column]:
+def _braip(wide: bool = True) -> dict[str, Column]:
     value_k = N.k("b_tx_value")
     s_dec, s_dbl = M.text_number(M.brl_clean(N.text("b_tx_value"), drop_nbsp=False))
     n_dec = F.try_variant_get(N.v("b_tx_value"), "$", M.EXACT)
@@ -459,16 +468,18 @@ def _braip() -> dict[str, Column]:
         "sales_link": N.text("b_sales_link"),
         "attendant_name": N.text("b_att_name"),
         "attendant_email": N.text("b_att_email"),
-        "customer_phone": N.text("b_cust_phone"),
-        "utm_campaign": N.text("b_utm_campaign"),
-        "installments": N.text("b_tx_installments"),
-        "source_created_at": N.or_text("b_tx_created", "b_created"),
-        "paid_at": N.text("b_tx_paid"),
         "_bad_shape": N.bad_block("b_tx") | N.bad_block("b_customer") | N.bad_block("b_product") | N.bad_block("b_affiliate"),
+        **_when_wide(wide, lambda: {
+            "customer_phone": N.text("b_cust_phone"),
+            "utm_campaign": N.text("b_utm_campaign"),
+            "installments": N.text("b_tx_installments"),
+            "source_created_at": N.or_text("b_tx_created", "b_created"),
+            "paid_at": N.text("b_tx_paid"),
+        }),
     }
 
 
-def _cakto() -> dict[str, Column]:
+def _cakto(wide: bool = True) -> dict[str, Column]:
     def f(name: str) -> tuple[Column, Column]:
         dec, dbl = N.number(name)
         return F.coalesce(dec, F.lit(0).cast(M.EXACT)), F.coalesce(dbl, F.lit(0.0))
@@ -508,17 +519,19 @@ def _cakto() -> dict[str, Column]:
         "utm_medium": N.text("c_utm_medium"),
         "attendant_name": N.text("c_att_name"),
         "attendant_email": N.text("c_att_email"),
-        "customer_phone": N.text("c_cust_phone"),
-        "offer_id": N.text("c_offer_id"),
-        "offer_name": N.text("c_offer_name"),
-        "installments": N.text("c_installments"),
-        "payment_method_name": N.text("c_pm_name"),
-        "reason": N.text("c_reason"),
-        "refund_reason": N.text("c_refund_reason"),
-        "source_created_at": N.or_text("c_created_at", "c_created_at2"),
-        "paid_at": N.text("c_paid_at"),
-        "commissions_count": F.coalesce(J.array_len(N.v("c_commissions")), F.lit(0)),
         "_bad_shape": bad,
+        **_when_wide(wide, lambda: {
+            "customer_phone": N.text("c_cust_phone"),
+            "offer_id": N.text("c_offer_id"),
+            "offer_name": N.text("c_offer_name"),
+            "installments": N.text("c_installments"),
+            "payment_method_name": N.text("c_pm_name"),
+            "reason": N.text("c_reason"),
+            "refund_reason": N.text("c_refund_reason"),
+            "source_created_at": N.or_text("c_created_at", "c_created_at2"),
+            "paid_at": N.text("c_paid_at"),
+            "commissions_count": F.coalesce(J.array_len(N.v("c_commissions")), F.lit(0)),
+        }),
     }
 
 
@@ -583,7 +596,7 @@ def _truthy_sql(name: str) -> str:
 _STAGE_CACHE: dict[tuple, list[list[Column]]] = {}
 
 
-def _stage_columns(creds: Credentials) -> list[list[Column]]:
+def _stage_columns(creds: Credentials, wide: bool) -> list[list[Column]]:
     """The column lists of the assessment stages (built once per session and credentials).
 
     Building these expressions takes thousands of calls into the JVM, so they
@@ -599,7 +612,7 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
         *base,
         "v",
         _is_object_body().alias("is_object"),
-        F.when(platform == "cakto", F.when(F.coalesce(data_truthy, F.lit(False)), data).otherwise(F.col("v"))).alias("d"),
+        ((platform == "cakto") & F.coalesce(data_truthy, F.lit(False))).alias("under_data"),
         F.when(
             platform == "cakto",
             F.coalesce(data_truthy & ~data_k.startswith("OBJECT"), F.lit(False)),
@@ -608,23 +621,28 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
     names = [name for specs in NODES.values() for name, _, _ in specs]
     # Build the dialect expressions first: they record which nodes need a type
     # or a truthiness column, so the stages below compute only those.
-    fields = {p: fn() for p, fn in DIALECTS.items()}
+    N.__init__()
+    fields = {p: fn(wide) for p, fn in DIALECTS.items()}
     version = _hubla_version()
     secret_ok = _secret_ok(creds)
     # The three node stages are SQL text: one call into the JVM per stage
     # instead of several per column.
     node_sql = []
+
+    def get(root: str, keys: tuple, target: str) -> str:
+        # Cakto fields live under ``data`` when it is a non-empty object, else at the root.
+        direct = f"try_variant_get(v, \"{J.path_of(*keys)}\", '{target}')"
+        if root == "v":
+            return direct
+        nested = f"try_variant_get(v, \"{J.path_of('data', *keys)}\", '{target}')"
+        return f"CASE WHEN under_data THEN {nested} ELSE {direct} END"
+
     for plat, specs in NODES.items():
         for name, root, keys in specs:
-            path = J.path_of(*keys)
             if name in N.need_var:
-                node_sql.append(
-                    f"CASE WHEN platform = '{plat}' THEN try_variant_get({root}, \"{path}\", 'variant') END AS `{name}`"
-                )
+                node_sql.append(f"CASE WHEN platform = '{plat}' THEN {get(root, keys, 'variant')} END AS `{name}`")
             if name in N.need_text:
-                node_sql.append(
-                    f"CASE WHEN platform = '{plat}' THEN try_variant_get({root}, \"{path}\", 'string') END AS `{name}__s`"
-                )
+                node_sql.append(f"CASE WHEN platform = '{plat}' THEN {get(root, keys, 'string')} END AS `{name}__s`")
     nodes = SqlStage([*base, "is_object", "cakto_data_bad", *node_sql])
     kinds = SqlStage(["*", *[f"schema_of_variant(`{n}`) AS `{n}__k`" for n in names if n in N.need_kind]])
     truth_sql = SqlStage(["*", *[f"{_truthy_sql(n)} AS `{n}__t`" for n in names if n in N.need_truth]])
@@ -635,7 +653,7 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
         version.alias("hubla_version"),
     ]
     money_raw = ["_amount_dec", "_amount_dbl", "_commission_dec", "_commission_dbl"]
-    all_fields = TEXT_FIELDS + WIDE_FIELDS + ["_bad_shape"]
+    all_fields = TEXT_FIELDS + ["products_count"] + ([f for f in WIDE_FIELDS if f != "products_count"] if wide else []) + ["_bad_shape"]
 
     def routed(field: str) -> Column:
         out = None
@@ -688,12 +706,15 @@ def _stage_columns(creds: Credentials) -> list[list[Column]]:
     return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 
-def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataFrame:
+def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bool = False) -> DataFrame:
     """Every delivery with its verdicts, first reject reason and canonical fields.
 
     Narrow stages only: parse, extract nodes, type them, decide. Input rows
     must already be distinct per delivery_id.
 
+    ``wide`` adds the extra payload fields of the wide records (phone, offer,
+    campaign, payment times, ...), which the canonical table does not keep.
+
     With ``materialize`` (the default) the result is persisted (memory, then
     disk). Accepted events and rejects are both read from it, so each body is
     parsed once; it also keeps the optimizer from inlining the wide field
@@ -704,10 +725,10 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True) -> DataF
     spark = dl.sparkSession
     ensure_job_settings(spark)
     key = (
-        id(spark), creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
+        id(spark), wide, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
     )
     if key not in _STAGE_CACHE:
-        _STAGE_CACHE[key] = _stage_columns(creds)
+        _STAGE_CACHE[key] = _stage_columns(creds, wide)
     out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
     for cols in _STAGE_CACHE[key]:
         out = out.selectExpr(*cols) if isinstance(cols, SqlStage) else out.select(*cols)
@@ -802,7 +823,10 @@ def dialect_rows(assessed: DataFrame, platform: str, columns: list[str], hubla_v
 
 
 def wide_records(assessed: DataFrame) -> DataFrame:
-    """Accepted rows with every extracted field, canonical and extra (a wide record)."""
+    """Accepted rows with every extracted field, canonical and extra (a wide record).
+
+    Needs an assessment made with ``wide=True``.
+    """
     ok = accepted(assessed)
     return ok.select(
         F.col("delivery_id").alias("id"), "platform",

@@ -255,9 +255,9 @@ def _landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, NZ.Credent
     return landed, NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
 
 
-def _assessed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _assessed(spark: SparkSession, tables_dir: str, wide: bool = False) -> DataFrame:
     landed, creds = _landed(spark, tables_dir)
-    return NZ.assess(landed, creds)
+    return NZ.assess(landed, creds, wide=wide)
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +303,7 @@ def normalize_cakto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.conform_events(NZ.wide_records(_assessed(spark, tables_dir)))
+    return NZ.conform_events(NZ.wide_records(_assessed(spark, tables_dir, wide=True)))
 
 
 def ingest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
