@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vendalake.operators import dashboard as D
+from vendalake.operators import extracts as X
 from vendalake.operators import forecast as FC
 from vendalake.operators import library as L
 from vendalake.operators import quality as Q
@@ -186,3 +187,76 @@ def test_unrecovered_carts_brute_force(spark, odd):
                    and s["created_at"] > c["created_at"] for s in sales):
             want.add(c["id"])
     assert got == want
+
+
+def test_clean_report_strips_and_nulls_tokens(spark):
+    # Made-up report rows with padded and placeholder text.
+    df = spark.createDataFrame(
+        [(1, " kirvano\t", "None", "nan", " Ana ", "12.5", "2024-01-02 03:04:05")],
+        "id bigint, platform string, customer_email string, customer_name string, product_name string, "
+        "amount string, created_at string",
+    )
+    row = X.clean_report(df).first().asDict()
+    assert row["Plataforma"] == "kirvano" and row["Email do Cliente"] is None and row["Nome do Cliente"] is None
+    assert row["Nome do Produto"] == "Ana" and float(row["Valor"]) == 12.5
+    assert row["Data de Criação"] == dt.datetime(2024, 1, 2, 3, 4, 5)
+
+
+def test_strip_timezones_keeps_wall_clock(spark):
+    from vendalake.operators.extracts import strip_timezones
+
+    # Made-up payloads with the stamp shapes the platforms send.
+    rows = [
+        (1, "cakto", '{"data": {"createdAt": "2024-11-07T20:21:55-03:00", "paidAt": "2024-11-08T10:00:00Z"}}'),
+        (2, "cakto", '{"data": {}, "created_at": "2024-11-07 20:21:55.123456"}'),
+        (3, "braip", '{"transaction": {"created_at": "", "paid_at": "not a date"}, "created_at": "2024-01-01 00:00:00 UTC"}'),
+        (4, "kirvano", '{"created_at": "2024-02-30 10:00:00"}'),
+        (5, "hubla", '{"created_at": "2024-01-01 00:00:00"}'),
+        (6, "kirvano", "[1, 2]"),
+    ]
+    ev = spark.createDataFrame(rows, "id bigint, platform string, raw_data string")
+    got = {r["id"]: (r["source_created_at"], r["paid_at"]) for r in strip_timezones(ev).collect()}
+    assert got[1] == (dt.datetime(2024, 11, 7, 20, 21, 55), dt.datetime(2024, 11, 8, 10, 0, 0))
+    assert got[2] == (dt.datetime(2024, 11, 7, 20, 21, 55, 123456), None)
+    assert got[3] == (dt.datetime(2024, 1, 1, 0, 0, 0), None)
+    assert got[4] == (None, None) and got[5] == (None, None) and got[6] == (None, None)
+
+
+def test_payload_paths_brute_force(spark, odd):
+    import json
+
+    got = {(r["platform"], r["path"]): (r["rows_present"], r["json_types"]) for r in runs.payload_paths(spark, odd).collect()}
+    want = defaultdict(lambda: [0, set()])
+
+    def kind(v):
+        return ("null" if v is None else "boolean" if isinstance(v, bool) else "number" if isinstance(v, (int, float))
+                else "string" if isinstance(v, str) else "array" if isinstance(v, list) else "object")
+
+    def walk(obj, prefix, platform, seen):
+        for k, v in obj.items():
+            path = prefix + k
+            if isinstance(v, dict) and v:
+                walk(v, path + ".", platform, seen)
+            else:
+                if (platform, path) not in seen:
+                    want[(platform, path)][0] += 1
+                    seen.add((platform, path))
+                want[(platform, path)][1].add(kind(v))
+
+    for r in tables.events(spark, odd).select("platform", "raw_data").collect():
+        try:
+            obj = json.loads(r["raw_data"]) if r["raw_data"] is not None else None
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            walk(obj, "", r["platform"], set())
+    assert got == {k: (v[0], sorted(v[1])) for k, v in want.items()}
+
+
+def test_flatten_payload_adds_prefixed_leaf_columns(spark, sf0001):
+    from vendalake.operators.extracts import flatten_payload
+
+    ev = tables.events(spark, sf0001)
+    flat = flatten_payload(ev)
+    raw_cols = [c for c in flat.columns if c.startswith("raw.")]
+    assert "raw_data" not in flat.columns and raw_cols and flat.count() == ev.count()
