@@ -262,6 +262,8 @@ class Nodes:
     """
 
     def __init__(self) -> None:
+        self.need_obj: set[str] = set()
+        self.need_present: set[str] = set()
         self.need_var: set[str] = set()
         self.need_text: set[str] = set()
         self.need_kind: set[str] = set()
@@ -278,14 +280,17 @@ class Nodes:
         return F.col(f"{name}__k")
 
     def present(self, name: str) -> Column:
-        self.need_var.add(name)
-        return F.col(name).isNotNull()
+        """The key exists (even holding null)."""
+        self.need_present.add(name)
+        return F.col(f"{name}__p")
 
     def null(self, name: str) -> Column:
         return self.k(name) == F.lit("VOID")
 
     def obj(self, name: str) -> Column:
-        return F.coalesce(self.k(name).startswith("OBJECT"), F.lit(False))
+        """The value is a JSON object (tested without copying or describing it)."""
+        self.need_obj.add(name)
+        return F.col(f"{name}__o")
 
     def arr(self, name: str) -> Column:
         return F.coalesce(self.k(name).startswith("ARRAY"), F.lit(False))
@@ -639,6 +644,13 @@ def _stage_columns(creds: Credentials, wide: bool) -> list[list[Column]]:
 
     for plat, specs in NODES.items():
         for name, root, keys in specs:
+            is_obj = f"{get(root, keys, 'struct<>')} IS NOT NULL"
+            if name in N.need_obj:
+                node_sql.append(f"coalesce(platform = '{plat}' AND {is_obj}, false) AS `{name}__o`")
+            if name in N.need_present:
+                # An object is present; anything else is extracted (small) to tell absent from present.
+                present = f"({is_obj} OR {get(root, keys, 'variant')} IS NOT NULL)"
+                node_sql.append(f"coalesce(platform = '{plat}' AND {present}, false) AS `{name}__p`")
             if name in N.need_var:
                 node_sql.append(f"CASE WHEN platform = '{plat}' THEN {get(root, keys, 'variant')} END AS `{name}`")
             if name in N.need_text:
