@@ -167,3 +167,15 @@ def test_purge_and_compact_keep_the_right_rows(spark, sf001, scratch_dir):
     assert again["deleted"] == 0
     left = eventstore.read_table(spark, table)
     assert left.filter(F.col("created_at") < F.lit(cut)).count() == 0
+
+
+def test_stream_kpis_with_watermark_publish_closed_days(spark, sf001, scratch_dir):
+    source = f"{scratch_dir}/events-landing"
+    ev = tables.events(spark, sf001)
+    ev.orderBy("created_at").repartition(1).write.parquet(source)
+    out, ck = f"{scratch_dir}/kpis", f"{scratch_dir}/ck"
+    SK.stream_daily_kpis(spark, source, out, ck, watermark="1 day")
+    streamed = spark.read.parquet(out)
+    batch = runs.daily_platform_kpis(spark, sf001)
+    # Every published day equals the batch figure for that day.
+    assert streamed.count() > 0 and streamed.exceptAll(batch).count() == 0

@@ -36,6 +36,9 @@ from vendalake.session import ensure_job_settings
 
 SIGNED_PLATFORMS = ["kirvano", "hubla", "braip"]
 
+# A numeric braip amount above this is taken to be in cents (1000 stays 1000.00, 1001 becomes 10.01).
+BRAIP_CENTS_ABOVE = 1000
+
 # Reject reasons, in the order they are tested (first match wins).
 REASONS = [
     "unknown_platform", "bad_signature", "bad_token", "malformed_json",
@@ -449,8 +452,9 @@ def _braip(wide: bool = True) -> dict[str, Column]:
     n_dec = F.try_variant_get(N.v("b_tx_value"), "$", M.EXACT)
     n_dbl = F.try_variant_get(N.v("b_tx_value"), "$", "double")
     numeric = value_k.isin(J.NUMERIC_KINDS) | value_k.startswith("DECIMAL")
-    dec = F.when(value_k == "STRING", s_dec).when(numeric, F.when(n_dbl > 1000, n_dec / 100).otherwise(n_dec))
-    dbl = F.when(value_k == "STRING", s_dbl).when(numeric, F.when(n_dbl > 1000, n_dbl / 100).otherwise(n_dbl))
+    cents = n_dbl > BRAIP_CENTS_ABOVE
+    dec = F.when(value_k == "STRING", s_dec).when(numeric, F.when(cents, n_dec / 100).otherwise(n_dec))
+    dbl = F.when(value_k == "STRING", s_dbl).when(numeric, F.when(cents, n_dbl / 100).otherwise(n_dbl))
     c_dec, c_dbl = N.number("b_aff_comm")
     tx_id = N.or_text("b_tx_id", "b_transaction_id")
     return {

@@ -56,11 +56,37 @@ def _publish(result: DataFrame, out_path: str, checkpoint: str, available_now: b
 
 
 def stream_daily_kpis(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Keep the per-day, per-platform dashboard figures current as events land."""
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      watermark: str | None = None):
+    """Keep the per-day, per-platform dashboard figures current as events land.
+
+    Without ``watermark`` every late row still counts in its own day. With one
+    (for example ``"1 day"``), results are published per finished day in
+    append mode and state older than the watermark is dropped; rows behind it
+    still reach the event table through ingest.
+    """
     ensure_job_settings(spark)
-    return _publish(daily_kpis_aggregate(event_stream(spark, source, max_files_per_trigger)),
-                    out_path, checkpoint, available_now)
+    events = event_stream(spark, source, max_files_per_trigger)
+    if watermark is None:
+        return _publish(daily_kpis_aggregate(events), out_path, checkpoint, available_now)
+    timed = events.withColumn("event_time", F.col("created_at").cast("timestamp")).withWatermark("event_time", watermark)
+    windowed = (
+        timed.groupBy(F.window("event_time", "1 day").alias("day"), "platform")
+        .agg(*class_measures())
+        .select(F.to_date(F.col("day.start")).alias("date"), "platform", "sales_value", "abandoned_value",
+                "refunds_value", "total_sales")
+    )
+    writer = (
+        windowed.writeStream.outputMode("append").format("parquet")
+        .option("path", out_path).option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    fs.claim(out_path)
+    fs.claim(checkpoint)
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def stream_unique_customers(spark: SparkSession, source: str, out_path: str, checkpoint: str,
