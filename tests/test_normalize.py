@@ -219,3 +219,214 @@ def test_verify_tokens(spark):
     got = by_id(NZ.verify_tokens(spark.createDataFrame(rows, DELIVERY_SCHEMA), CREDS))
     assert [(got[i]["token_ok"], got[i]["secret_ok"]) for i in (1, 2, 3, 4)] == [
         (True, True), (False, True), (True, False), (True, False)]
+
+
+def _python_secret_ok(body: str, expected: str | None) -> bool:
+    if expected is None:
+        return True
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return False
+    return isinstance(obj, dict) and isinstance(obj.get("secret"), str) and obj["secret"] == expected
+
+
+def test_verify_against_python_on_landed_deliveries(spark, sf001):
+    from vendalake.sources import tables
+    from vendalake.sources.deliveries import distinct_deliveries
+
+    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
+    landed = distinct_deliveries(tables.deliveries_raw(spark, sf001))
+    rows = {r["delivery_id"]: r for r in landed.collect()}
+    sigs = {r["delivery_id"]: r["signature_ok"] for r in NZ.verify_signatures(landed, creds).collect()}
+    toks = {r["delivery_id"]: (r["token_ok"], r["secret_ok"]) for r in NZ.verify_tokens(landed, creds).collect()}
+    for i, r in rows.items():
+        if r["platform"] in NZ.SIGNED_PLATFORMS:
+            key = creds.signing.get(r["platform"])
+            want = key is None or (
+                r["signature"] is not None
+                and r["signature"] == hmac.new(key.encode(), r["body"].encode(), hashlib.sha256).hexdigest()
+            )
+            assert sigs[i] == want, i
+        elif r["platform"] == "cakto":
+            token_ok = creds.url_token is None or r["token"] == creds.url_token
+            assert toks[i] == (token_ok, _python_secret_ok(r["body"], creds.payload_secret)), i
+        else:
+            assert i not in sigs and i not in toks
+
+
+def test_malformed_json_matches_python_decoder(spark, sf001):
+    from vendalake.sources import tables
+    from vendalake.sources.deliveries import distinct_deliveries
+
+    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
+    assessed = NZ.assess(distinct_deliveries(tables.deliveries_raw(spark, sf001)), creds)
+    rows = assessed.select("delivery_id", "body", "is_object").collect()
+    for r in rows:
+        try:
+            want = isinstance(json.loads(r["body"]), dict)
+        except ValueError:
+            want = False
+        assert r["is_object"] == want, r["delivery_id"]
+
+
+def _text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def _truthy(v):
+    return v not in (None, "", 0, False, [], {}) and not (isinstance(v, float) and v == 0)
+
+
+def _or(*vals):
+    for v in vals[:-1]:
+        if _truthy(v):
+            return v
+    return vals[-1]
+
+
+def _money(text):
+    from decimal import ROUND_HALF_EVEN, InvalidOperation
+
+    try:
+        value = Decimal(text.strip())
+    except (InvalidOperation, AttributeError):
+        return None
+    return value.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+
+
+def _kirvano_expected(p):
+    products = p.get("products") or []
+    first = products[0] if isinstance(products, list) and products else {}
+    price = p.get("total_price")
+    amount = None
+    if _truthy(price):
+        amount = _money(_text(price).replace("R$", "").replace(" ", "").replace(" ", "").replace(",", "."))
+    return {
+        "event_type": _text(p["event"]) if "event" in p else "webhook_received",
+        "webhook_id": _text(p.get("checkout_id")), "transaction_id": _text(p.get("sale_id")),
+        "customer_email": _text((p.get("customer") or {}).get("email")),
+        "customer_name": _text((p.get("customer") or {}).get("name")),
+        "product_id": _text(first.get("id")), "product_name": _text(first.get("name")),
+        "amount": amount, "currency": "BRL", "status": _text(p.get("status")),
+        "utm_source": _text((p.get("utm") or {}).get("utm_source")),
+        "products_count": len(products) if isinstance(products, list) else 0,
+    }
+
+
+def _braip_expected(p):
+    tx, cu, pr = p.get("transaction") or {}, p.get("customer") or {}, p.get("product") or {}
+    value, amount = tx.get("value"), None
+    if isinstance(value, str):
+        amount = _money(value.replace("R$", "").replace(" ", "").replace(",", "."))
+    elif isinstance(value, (int, float)) and not isinstance(value, bool):
+        amount = _money(str(Decimal(str(value)) / 100 if value > 1000 else Decimal(str(value))))
+    return {
+        "event_type": _text(_or(p.get("event"), p.get("type"), "webhook")),
+        "transaction_id": _text(_or(tx.get("id"), p.get("transaction_id"))),
+        "customer_email": _text(_or(cu.get("email"), p.get("customer_email"))),
+        "customer_document": _text(_or(cu.get("document"), cu.get("cpf"))),
+        "product_id": _text(_or(pr.get("id"), p.get("product_id"))),
+        "status": _text(_or(tx.get("status"), p.get("status"))),
+        "amount": amount,
+        "currency": _text(p["currency"]) if "currency" in p else "BRL",
+    }
+
+
+def _f(v):
+    if v is None or isinstance(v, (list, dict)):
+        return Decimal(0)
+    try:
+        return Decimal(str(float(v))) if not isinstance(v, str) else Decimal(v.strip())
+    except Exception:
+        return Decimal(0)
+
+
+def _cakto_expected(p):
+    d = p.get("data") if _truthy(p.get("data")) else p
+    first = (d.get("commissions") or [{}])[0]
+    if d.get("amount") is not None:
+        amount = _f(d.get("amount"))
+    elif _f(d.get("baseAmount")) > 0:
+        amount = _f(d.get("baseAmount")) - _f(d.get("discount"))
+    else:
+        amount = None
+    if not amount:
+        amount = _f(d.get("total"))
+    commission = _f(first.get("totalAmount")) or _f(d.get("commission_amount")) or _f(d.get("commission")) or Decimal(0)
+    cu, pr = d.get("customer") or {}, d.get("product") or {}
+    return {
+        "event_type": _text(_or(p.get("event"), p.get("type"), p.get("event_type"), "webhook")),
+        "webhook_id": _text(d.get("id")),
+        "transaction_id": _text(_or(d.get("id"), d.get("transaction_id"))),
+        "customer_email": _text(_or(cu.get("email"), d.get("email"))),
+        "customer_document": _text(_or(cu.get("docNumber"), cu.get("document"), d.get("document"))),
+        "product_name": _text(_or(pr.get("name"), d.get("product_name"))),
+        "payment_method": _text(_or(d.get("paymentMethod"), d.get("payment_method"), d.get("payment_type"))),
+        "status": _text(d.get("status")),
+        "currency": _text(d["currency"]) if "currency" in d else "BRL",
+        "amount": amount.quantize(Decimal("0.01")),
+        "commission_amount": commission.quantize(Decimal("0.01")),
+        "affiliate_email": _text(_or(d.get("affiliate"), first.get("user"), d.get("affiliate_email"))),
+        "sales_link": _text(_or(d.get("checkoutUrl"), d.get("sales_link"))),
+    }
+
+
+def _hubla_expected(p):
+    ev = p.get("event") or {}
+    out = {
+        "event_type": _text(p.get("type")) if _truthy(p.get("type")) else "unknown",
+        "webhook_id": _text(p.get("id")),
+    }
+    if p.get("version", "1.0.0") == "2.0.0":
+        def first(*blocks):
+            for b in blocks:
+                if b in ev or (b == "subscription.payer" and "payer" in (ev.get("subscription") or {})):
+                    return (ev.get("subscription") or {}).get("payer") if b == "subscription.payer" else ev.get(b)
+            return None
+        who = first("subscription.payer", "payer", "user")
+        present = any(k in ev for k in ("payer", "user")) or "payer" in (ev.get("subscription") or {})
+        inv = ev.get("invoice")
+        cents = ((inv or {}).get("amount") or {}).get("totalCents") if isinstance((inv or {}).get("amount"), dict) else None
+        out.update({
+            "customer_email": _text((who or {}).get("email")) if present else None,
+            "currency": _text(inv["currency"]) if isinstance(inv, dict) and "currency" in inv else "BRL",
+            "amount": (Decimal(str(cents)) / 100).quantize(Decimal("0.01")) if cents else None,
+            "product_name": _text((ev.get("product") or {}).get("name")),
+        })
+    elif "version" not in p or p.get("version") == "1.0.0":
+        out.update({
+            "customer_email": _text(ev.get("userEmail")),
+            "product_name": _text(ev.get("groupName")),
+            "currency": "BRL",
+            "amount": _money(str(ev["totalAmount"])) if isinstance(ev.get("totalAmount"), (int, float)) else None,
+        })
+    else:
+        out.update({"customer_email": None, "product_name": None, "currency": "BRL", "amount": None})
+    return out
+
+
+@pytest.mark.parametrize("platform,columns,version,expected", [
+    ("kirvano", NZ.KIRVANO_COLUMNS, None, _kirvano_expected),
+    ("braip", NZ.BRAIP_COLUMNS, None, _braip_expected),
+    ("cakto", NZ.CAKTO_COLUMNS, None, _cakto_expected),
+    ("hubla", NZ.HUBLA_V1_COLUMNS, "v1", _hubla_expected),
+    ("hubla", NZ.HUBLA_V2_COLUMNS, "v2", _hubla_expected),
+])
+def test_dialect_matches_python_mapping(spark, sf001, platform, columns, version, expected):
+    from vendalake.sources import tables
+    from vendalake.sources.deliveries import distinct_deliveries
+
+    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
+    landed = distinct_deliveries(tables.deliveries_raw(spark, sf001))
+    bodies = {r["delivery_id"]: r["body"] for r in landed.collect()}
+    got = NZ.dialect_rows(NZ.assess(landed, creds), platform, columns, version).collect()
+    assert got
+    for r in got:
+        want = expected(json.loads(bodies[r["delivery_id"]]))
+        for col, value in want.items():
+            assert r[col] == value, (r["delivery_id"], col, r[col], value)
