@@ -221,6 +221,16 @@ def test_verify_tokens(spark):
         (True, True), (False, True), (True, False), (True, False)]
 
 
+@pytest.fixture(scope="module")
+def landed_sf001(spark, sf001):
+    from vendalake.sources import tables
+    from vendalake.sources.deliveries import distinct_deliveries
+
+    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
+    landed = distinct_deliveries(tables.deliveries_raw(spark, sf001)).persist()
+    return landed, creds, NZ.assess(landed, creds)
+
+
 def _python_secret_ok(body: str, expected: str | None) -> bool:
     if expected is None:
         return True
@@ -231,12 +241,8 @@ def _python_secret_ok(body: str, expected: str | None) -> bool:
     return isinstance(obj, dict) and isinstance(obj.get("secret"), str) and obj["secret"] == expected
 
 
-def test_verify_against_python_on_landed_deliveries(spark, sf001):
-    from vendalake.sources import tables
-    from vendalake.sources.deliveries import distinct_deliveries
-
-    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
-    landed = distinct_deliveries(tables.deliveries_raw(spark, sf001))
+def test_verify_against_python_on_landed_deliveries(landed_sf001):
+    landed, creds, _ = landed_sf001
     rows = {r["delivery_id"]: r for r in landed.collect()}
     sigs = {r["delivery_id"]: r["signature_ok"] for r in NZ.verify_signatures(landed, creds).collect()}
     toks = {r["delivery_id"]: (r["token_ok"], r["secret_ok"]) for r in NZ.verify_tokens(landed, creds).collect()}
@@ -255,12 +261,8 @@ def test_verify_against_python_on_landed_deliveries(spark, sf001):
             assert i not in sigs and i not in toks
 
 
-def test_malformed_json_matches_python_decoder(spark, sf001):
-    from vendalake.sources import tables
-    from vendalake.sources.deliveries import distinct_deliveries
-
-    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
-    assessed = NZ.assess(distinct_deliveries(tables.deliveries_raw(spark, sf001)), creds)
+def test_malformed_json_matches_python_decoder(landed_sf001):
+    _, _, assessed = landed_sf001
     rows = assessed.select("delivery_id", "body", "is_object").collect()
     for r in rows:
         try:
@@ -417,14 +419,10 @@ def _hubla_expected(p):
     ("hubla", NZ.HUBLA_V1_COLUMNS, "v1", _hubla_expected),
     ("hubla", NZ.HUBLA_V2_COLUMNS, "v2", _hubla_expected),
 ])
-def test_dialect_matches_python_mapping(spark, sf001, platform, columns, version, expected):
-    from vendalake.sources import tables
-    from vendalake.sources.deliveries import distinct_deliveries
-
-    creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
-    landed = distinct_deliveries(tables.deliveries_raw(spark, sf001))
+def test_dialect_matches_python_mapping(landed_sf001, platform, columns, version, expected):
+    landed, _, assessed = landed_sf001
     bodies = {r["delivery_id"]: r["body"] for r in landed.collect()}
-    got = NZ.dialect_rows(NZ.assess(landed, creds), platform, columns, version).collect()
+    got = NZ.dialect_rows(assessed, platform, columns, version).collect()
     assert got
     for r in got:
         want = expected(json.loads(bodies[r["delivery_id"]]))

@@ -261,7 +261,8 @@ class Nodes:
     """Accessors over the staged node columns: value, JSON type and truthiness.
 
     It records which nodes need a JSON type or a truthiness test, so the
-    staging computes those columns only for nodes that use them.
+    staging computes those columns only for nodes that use them, and reuses
+    the column objects it hands out (each one costs a call into the JVM).
     """
 
     def __init__(self) -> None:
@@ -272,62 +273,73 @@ class Nodes:
         self.need_kind: set[str] = set()
         self.need_truth: set[str] = set()
         self.need_number: set[str] = set()
+        self._cols: dict[tuple[str, str], Column] = {}
+
+    def _col(self, kind: str, name: str, make) -> Column:
+        key = (kind, name)
+        if key not in self._cols:
+            self._cols[key] = make()
+        return self._cols[key]
 
     def v(self, name: str) -> Column:
         self.need_var.add(name)
-        return F.col(name)
+        return self._col("v", name, lambda: F.col(name))
 
     def k(self, name: str) -> Column:
         self.need_var.add(name)
         self.need_kind.add(name)
-        return F.col(f"{name}__k")
+        return self._col("k", name, lambda: F.col(f"{name}__k"))
 
     def present(self, name: str) -> Column:
         """The key exists (even holding null)."""
         self.need_present.add(name)
-        return F.col(f"{name}__p")
+        return self._col("p", name, lambda: F.col(f"{name}__p"))
 
     def null(self, name: str) -> Column:
-        return self.k(name) == F.lit("VOID")
+        return self._col("null", name, lambda: self.k(name) == F.lit("VOID"))
 
     def obj(self, name: str) -> Column:
         """The value is a JSON object (tested without copying or describing it)."""
         self.need_obj.add(name)
-        return F.col(f"{name}__o")
+        return self._col("o", name, lambda: F.col(f"{name}__o"))
 
     def arr(self, name: str) -> Column:
-        return F.coalesce(self.k(name).startswith("ARRAY"), F.lit(False))
+        return self._col("arr", name, lambda: F.coalesce(self.k(name).startswith("ARRAY"), F.lit(False)))
 
     def string(self, name: str) -> Column:
-        return F.coalesce(self.k(name) == F.lit("STRING"), F.lit(False))
+        return self._col("str", name, lambda: F.coalesce(self.k(name) == F.lit("STRING"), F.lit(False)))
 
     def truthy(self, name: str) -> Column:
         self.need_var.add(name)
         self.need_kind.add(name)
         self.need_truth.add(name)
-        return F.coalesce(F.col(f"{name}__t"), F.lit(False))
+        return self._col("t", name, lambda: F.coalesce(F.col(f"{name}__t"), F.lit(False)))
 
     def text(self, name: str) -> Column:
         """The node as text, extracted straight from the payload (no VARIANT copy)."""
         self.need_text.add(name)
-        return F.col(f"{name}__s")
+        return self._col("s", name, lambda: F.col(f"{name}__s"))
 
     def bad_block(self, name: str) -> Column:
-        return self.present(name) & ~self.obj(name)
+        return self._col("bad", name, lambda: self.present(name) & ~self.obj(name))
 
     def or_text(self, *names: str, default: str | None = None) -> Column:
         """``a or b or ...`` as text; with ``default`` the literal is the last operand."""
-        if default is not None:
-            return F.coalesce(*[F.when(self.truthy(n), self.text(n)) for n in names], F.lit(default))
-        *head, last = names
-        return F.coalesce(*[F.when(self.truthy(n), self.text(n)) for n in head], self.text(last))
+        def make() -> Column:
+            if default is not None:
+                return F.coalesce(*[F.when(self.truthy(n), self.text(n)) for n in names], F.lit(default))
+            *head, last = names
+            return F.coalesce(*[F.when(self.truthy(n), self.text(n)) for n in head], self.text(last))
+
+        return self._col("or", "|".join(names) + f"|{default}", make)
 
     def number(self, name: str) -> tuple[Column, Column]:
         """(exact, double) of a numeric node, from the numbers stage."""
         self.need_var.add(name)
         self.need_kind.add(name)
         self.need_number.add(name)
-        return F.col(f"{name}__nd"), F.col(f"{name}__nf")
+        return (self._col("nd", name, lambda: F.col(f"{name}__nd")),
+                self._col("nf", name, lambda: F.col(f"{name}__nf")))
 
 
 N = Nodes()
