@@ -428,3 +428,14 @@ def test_dialect_matches_python_mapping(landed_sf001, platform, columns, version
         want = expected(json.loads(bodies[r["delivery_id"]]))
         for col, value in want.items():
             assert r[col] == value, (r["delivery_id"], col, r[col], value)
+
+
+def test_thousands_option_reads_separators(spark):
+    rows = [delivery(1, "kirvano", {**KIRVANO, "total_price": "R$ 1.234,56"}),
+            delivery(2, "kirvano", {**KIRVANO, "total_price": 49.9}),
+            delivery(3, "braip", {**BRAIP, "transaction": {"id": "b9", "value": "R$ 2.500,00"}})]
+    df = spark.createDataFrame(rows, DELIVERY_SCHEMA)
+    default = {r["id"]: r["amount"] for r in NZ.canonical(NZ.accepted(NZ.assess(df, CREDS))).collect()}
+    opted = {r["id"]: r["amount"] for r in NZ.canonical(NZ.accepted(NZ.assess(df, CREDS, thousands=True))).collect()}
+    assert default == {1: None, 2: Decimal("49.90"), 3: None}
+    assert opted == {1: Decimal("1234.56"), 2: Decimal("49.90"), 3: Decimal("2500.00")}

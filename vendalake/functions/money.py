@@ -33,12 +33,17 @@ def node_number(x: Column, k: Column) -> tuple[Column, Column]:
     return dec, dbl
 
 
-def brl_clean(s: Column, drop_nbsp: bool = True) -> Column:
+def brl_clean(s: Column, drop_nbsp: bool = True, thousands: bool = False) -> Column:
     """Brazilian price text to plain number text: drop ``R$`` and spaces, comma becomes point.
 
-    ``R$ 1.234,56`` becomes ``1.234.56`` (not a number), ``R$ 1.234`` becomes ``1.234``.
+    By default ``R$ 1.234,56`` becomes ``1.234.56`` (not a number) and ``R$ 1.234``
+    becomes ``1.234``, as the platforms' stored values have always been read.
+    With ``thousands`` points are thousands separators and are dropped first:
+    ``R$ 1.234,56`` reads 1234.56.
     """
     out = F.replace(s, F.lit("R$"), F.lit(""))
+    if thousands:
+        out = F.replace(out, F.lit("."), F.lit(""))
     out = F.replace(out, F.lit(" "), F.lit(""))
     if drop_nbsp:
         out = F.replace(out, F.lit(" "), F.lit(""))

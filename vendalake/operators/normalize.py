@@ -355,8 +355,11 @@ def _money(prefix: str, dec: Column, dbl: Column) -> dict[str, Column]:
     return {f"_{prefix}_dec": dec, f"_{prefix}_dbl": dbl}
 
 
-def _kirvano(wide: bool = True) -> dict[str, Column]:
+def _kirvano(wide: bool = True, thousands: bool = False) -> dict[str, Column]:
     price = M.brl_clean(N.text("k_total_price"))
+    if thousands:
+        # Only JSON text carries separators; a JSON number keeps its decimal point.
+        price = F.when(N.string("k_total_price"), M.brl_clean(N.text("k_total_price"), thousands=True)).otherwise(price)
     dec, dbl = M.text_number(price)
     use = N.truthy("k_total_price")
     products_bad = N.present("k_products") & (N.null("k_products") | (N.truthy("k_products") & ~N.arr("k_products")))
@@ -403,7 +406,7 @@ def _name_of(first: str, last: str) -> Column:
     return J.strip(joined)
 
 
-def _hubla(wide: bool = True) -> dict[str, Column]:
+def _hubla(wide: bool = True, thousands: bool = False) -> dict[str, Column]:
     version = F.col("hubla_version")
     v1, v2 = version == "v1", version == "v2"
     sub_payer, payer, user = N.present("h_sub_payer"), N.present("h_payer"), N.present("h_user")
@@ -458,9 +461,9 @@ def _hubla(wide: bool = True) -> dict[str, Column]:
     }
 
 
-def _braip(wide: bool = True) -> dict[str, Column]:
+def _braip(wide: bool = True, thousands: bool = False) -> dict[str, Column]:
     value_k = N.k("b_tx_value")
-    s_dec, s_dbl = M.text_number(M.brl_clean(N.text("b_tx_value"), drop_nbsp=False))
+    s_dec, s_dbl = M.text_number(M.brl_clean(N.text("b_tx_value"), drop_nbsp=False, thousands=thousands))
     n_dec = F.try_variant_get(N.v("b_tx_value"), "$", M.EXACT)
     n_dbl = F.try_variant_get(N.v("b_tx_value"), "$", "double")
     numeric = value_k.isin(J.NUMERIC_KINDS) | value_k.startswith("DECIMAL")
@@ -500,7 +503,7 @@ def _braip(wide: bool = True) -> dict[str, Column]:
     }
 
 
-def _cakto(wide: bool = True) -> dict[str, Column]:
+def _cakto(wide: bool = True, thousands: bool = False) -> dict[str, Column]:
     def f(name: str) -> tuple[Column, Column]:
         dec, dbl = N.number(name)
         return F.coalesce(dec, F.lit(0).cast(M.EXACT)), F.coalesce(dbl, F.lit(0.0))
@@ -617,7 +620,7 @@ def _truthy_sql(name: str) -> str:
 _STAGE_CACHE: dict[tuple, list[list[Column]]] = {}
 
 
-def _stage_columns(creds: Credentials, wide: bool) -> list[list[Column]]:
+def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> list[list[Column]]:
     """The column lists of the assessment stages (built once per session and credentials).
 
     Building these expressions takes thousands of calls into the JVM, so they
@@ -643,7 +646,7 @@ def _stage_columns(creds: Credentials, wide: bool) -> list[list[Column]]:
     # Build the dialect expressions first: they record which nodes need a type
     # or a truthiness column, so the stages below compute only those.
     N.__init__()
-    fields = {p: fn(wide) for p, fn in DIALECTS.items()}
+    fields = {p: fn(wide, thousands) for p, fn in DIALECTS.items()}
     version = _hubla_version()
     secret_ok = _secret_ok(creds)
     # The three node stages are SQL text: one call into the JVM per stage
@@ -734,12 +737,17 @@ def _stage_columns(creds: Credentials, wide: bool) -> list[list[Column]]:
     return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 
-def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bool = False) -> DataFrame:
+def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bool = False,
+           thousands: bool = False) -> DataFrame:
     """Every delivery with its verdicts, first reject reason and canonical fields.
 
     Narrow stages only: parse, extract nodes, type them, decide. Input rows
     must already be distinct per delivery_id.
 
+    ``thousands`` reads points in Brazilian price text as thousands separators
+    (``R$ 1.234,56`` is 1234.56); by default such prices are NULL and
+    ``R$ 1.234`` is 1.23, as the stored history was read.
+
     ``wide`` adds the extra payload fields of the wide records (phone, offer,
     campaign, payment times, ...), which the canonical table does not keep.
 
@@ -753,10 +761,10 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
     spark = dl.sparkSession
     ensure_job_settings(spark)
     key = (
-        id(spark), wide, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
+        id(spark), wide, thousands, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
     )
     if key not in _STAGE_CACHE:
-        _STAGE_CACHE[key] = _stage_columns(creds, wide)
+        _STAGE_CACHE[key] = _stage_columns(creds, wide, thousands)
     out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
     for cols in _STAGE_CACHE[key]:
         out = out.selectExpr(*cols) if isinstance(cols, SqlStage) else out.select(*cols)
