@@ -260,3 +260,10 @@ def test_flatten_payload_adds_prefixed_leaf_columns(spark, sf0001):
     flat = flatten_payload(ev)
     raw_cols = [c for c in flat.columns if c.startswith("raw.")]
     assert "raw_data" not in flat.columns and raw_cols and flat.count() == ev.count()
+
+
+def test_field_coverage_counts_nulls(spark, sf001):
+    ev = tables.events(spark, sf001)
+    got = {(r["platform"], r["column"]): (r["rows"], r["null_rows"]) for r in Q.field_coverage(ev, ["amount", "status"]).collect()}
+    for r in ev.groupBy("platform").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("amount").isNull()).alias("na")).collect():
+        assert got[(r["platform"], "amount")] == (r["n"], r["na"])

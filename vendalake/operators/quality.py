@@ -126,3 +126,26 @@ def customer_identity_groups(ev: DataFrame, checkpoint_every: int = 4) -> DataFr
         .join(docs, "label")
         .select("email", F.col("label").alias("group_id"), "group_size", "documents")
     )
+
+
+def field_coverage(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per platform and canonical column: rows, rows where the field is NULL, and that share.
+
+    A jump in a platform's NULL share after a payload change shows a dialect
+    field the normalisation no longer finds. One unpivot and one grouped count;
+    the output has platforms x columns rows.
+    """
+    from vendalake.schema import EVENT_COLUMNS
+
+    cols = columns or [c for c in EVENT_COLUMNS if c not in ("id", "platform", "raw_data", "created_at")]
+    flags = events.select(
+        "platform", *[F.col(c).isNull().cast("int").alias(c) for c in cols]
+    )
+    long = flags.unpivot(["platform"], cols, "column", "is_null")
+    return long.groupBy("platform", "column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("is_null").cast("long").alias("null_rows"),
+    ).select(
+        "platform", "column", "rows", "null_rows",
+        (F.col("null_rows") / F.col("rows")).alias("null_share"),
+    )

@@ -436,3 +436,7 @@ def stream_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = tables.stream_source(tables.table_path(tables_dir, "sales_events"))
     SK.stream_unique_customers(spark, source, f"{root}/customers", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/customers")
+
+
+def dialect_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.field_coverage(normalize_all(spark, tables_dir))
