@@ -439,3 +439,84 @@ def test_thousands_option_reads_separators(spark):
     opted = {r["id"]: r["amount"] for r in NZ.canonical(NZ.accepted(NZ.assess(df, CREDS, thousands=True))).collect()}
     assert default == {1: None, 2: Decimal("49.90"), 3: None}
     assert opted == {1: Decimal("1234.56"), 2: Decimal("49.90"), 3: Decimal("2500.00")}
+
+
+def _bad_shape(platform, p):
+    def bad(block, container):
+        return block in container and not isinstance(container[block], dict)
+
+    if platform == "kirvano":
+        products = p.get("products")
+        return (any(bad(b, p) for b in ("customer", "payment", "utm"))
+                or ("products" in p and (products is None or (_truthy(products) and not isinstance(products, list)))))
+    if platform == "braip":
+        return any(bad(b, p) for b in ("transaction", "customer", "product", "affiliate"))
+    if platform == "cakto":
+        data = p.get("data")
+        if _truthy(data) and not isinstance(data, dict):
+            return True
+        d = data if _truthy(data) else p
+        return any(bad(b, d) for b in ("customer", "product", "offer", "card", "boleto", "pix", "picpay"))
+    ev = p.get("event")
+    if isinstance(ev, str):
+        return True
+    if p.get("version") == "2.0.0" and isinstance(ev, dict) and isinstance(ev.get("invoice"), dict):
+        amount = ev["invoice"].get("amount")
+        if isinstance(amount, dict) and isinstance(amount.get("totalCents"), str) and amount["totalCents"] != "":
+            return True
+    return not _truthy(p.get("type")) and isinstance(ev, dict) and bool(ev)
+
+
+def _python_reason(r, creds, mapped):
+    platform, body = r["platform"], r["body"]
+    if platform not in ("kirvano", "hubla", "braip", "cakto"):
+        return "unknown_platform"
+    if platform in NZ.SIGNED_PLATFORMS:
+        key = creds.signing.get(platform)
+        if key is not None and r["signature"] != hmac.new(key.encode(), body.encode(), hashlib.sha256).hexdigest():
+            return "bad_signature"
+    if platform == "cakto" and creds.url_token is not None and r["token"] != creds.url_token:
+        return "bad_token"
+    try:
+        payload = json.loads(body)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(payload, dict):
+        return "malformed_json"
+    if platform == "cakto" and not _python_secret_ok(body, creds.payload_secret):
+        return "bad_secret"
+    if _bad_shape(platform, payload):
+        return "bad_shape"
+    expected = mapped.get(platform)
+    if expected is not None:
+        if platform == "hubla" and payload.get("version") not in (None, "1.0.0", "2.0.0") and "version" in payload:
+            values = {}
+        else:
+            values = expected(payload)
+        long_text = any(isinstance(v, str) and len(v) > 255 for v in values.values())
+        amount = values.get("amount")
+        if long_text or (amount is not None and abs(amount) > Decimal("99999999.99")):
+            return "out_of_range"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reject_reasons_match_python(spark, folder, request):
+    from vendalake.sources import tables
+    from vendalake.sources.deliveries import distinct_deliveries
+
+    tables_dir = request.getfixturevalue(folder)
+    creds = NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+    landed = distinct_deliveries(tables.deliveries_raw(spark, tables_dir))
+    got = {r["delivery_id"]: r["reason"] for r in NZ.rejects(NZ.assess(landed, creds)).collect()}
+    mapped = {"kirvano": _kirvano_expected, "braip": _braip_expected, "cakto": _cakto_expected,
+              "hubla": _hubla_expected}
+    mismatches = []
+    for r in landed.collect():
+        want = _python_reason(r, creds, mapped)
+        have = got.get(r["delivery_id"])
+        # The Python mappings here cover the amount and the longest text fields; other
+        # over-long fields are caught by Spark only, so only disagreements elsewhere count.
+        if want != have and not (have == "out_of_range" and want is None):
+            mismatches.append((r["delivery_id"], r["platform"], want, have))
+    assert not mismatches, mismatches[:10]
