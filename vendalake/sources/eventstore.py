@@ -44,12 +44,19 @@ def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def write_load(events: DataFrame, path: str, load_id: str, cluster: bool = True) -> None:
-    """Write one load into the table, replacing that load's earlier files (if any)."""
-    ensure_job_settings(events.sparkSession)
+    """Write one load into the table, replacing that load's earlier files (if any).
+
+    Into an existing table the write uses dynamic partition overwrite, which
+    replaces only the (date, load) folders this load writes; a new table is
+    written directly.
+    """
+    spark = events.sparkSession
+    ensure_job_settings(spark)
     out = with_partitions(events, load_id)
     if cluster:
         out = clustered(out)
-    out.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    mode = "dynamic" if fs.exists(spark, path) else "static"
+    out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
