@@ -25,12 +25,19 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def scan_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event table from Parquet files: the 23 canonical columns in table order.
-
-    A partitioned table (``event_date=...``) also exposes ``event_date`` for
-    partition pruning.
+def scan_events(spark: SparkSession, path: str, table: str = "webhooks",
+                properties: dict[str, str] | None = None) -> DataFrame:
+    """The event table: the 23 canonical columns in table order.
+
+    ``path`` is a Parquet file or folder, or a JDBC URL (``jdbc:...``) naming a
+    database that holds the table ``table``; a database is read in parallel
+    ``id`` ranges. A partitioned Parquet table (``event_date=...``) also
+    exposes ``event_date`` for partition pruning.
     """
+    if path.startswith("jdbc:"):
+        from vendalake.sources.maintenance import read_database_events
+
+        return read_database_events(spark, path, table, properties)
     df = spark.read.parquet(path)
     cols = [F.col(c).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in EVENT_COLUMNS]
     if "event_date" in df.columns:
