@@ -63,7 +63,8 @@ def is_null(x: Column) -> Column:
 
 
 def is_object(x: Column) -> Column:
-    return F.coalesce(kind(x).startswith("OBJECT"), F.lit(False))
+    """A JSON object; tested by a cast to the empty struct, which neither copies nor describes it."""
+    return F.try_variant_get(x, "$", "struct<>").isNotNull()
 
 
 def is_nonempty_object(x: Column) -> Column:

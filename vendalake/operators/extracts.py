@@ -246,20 +246,20 @@ def strip_timezones(ev: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_levels(rows: DataFrame, max_depth: int = 64) -> DataFrame:
+def _leaf_levels(rows: DataFrame) -> DataFrame:
     """Explode JSON objects level by level into (platform, row_id, path, json_type) leaves.
 
     Each level maps objects to their entries; non-empty objects go one level
     deeper, everything else (scalars, null, arrays, empty objects) is a leaf.
     The loop stops at the first level without objects, so it runs once per
-    level of nesting, never once per row.
+    level of nesting (however deep), never once per row.
     """
     level = rows.select(
         "platform", "row_id", F.array().cast("array<string>").alias("prefix"),
         F.try_variant_get(F.col("v"), "$", "map<string,variant>").alias("entries"),
     )
     leaves = None
-    for _ in range(max_depth):
+    while True:
         entries = level.select(
             "platform", "row_id", "prefix", F.explode("entries").alias("key", "value")
         ).select(
