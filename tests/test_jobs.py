@@ -179,3 +179,11 @@ def test_stream_kpis_with_watermark_publish_closed_days(spark, sf001, scratch_di
     batch = runs.daily_platform_kpis(spark, sf001)
     # Every published day equals the batch figure for that day.
     assert streamed.count() > 0 and streamed.exceptAll(batch).count() == 0
+
+
+def test_export_by_platform_as_csv(spark, sf0001, scratch_dir):
+    extract = X.select_available(tables.events(spark, sf0001))
+    got = {r["dataset"]: r["row_count"] for r in EX.export_by_platform(extract, scratch_dir, fmt="csv").collect()}
+    back = spark.read.option("header", "true").csv(f"{scratch_dir}/datasets")
+    assert back.count() == sum(v for k, v in got.items() if k != "summary")
+    assert "Plataforma" in back.columns

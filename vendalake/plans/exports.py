@@ -33,13 +33,20 @@ def written_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def export_by_platform(extract: DataFrame, root: str, clean: bool = True) -> DataFrame:
+def _writer(df: DataFrame, fmt: str):
+    w = df.write.mode("overwrite").format(fmt)
+    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
+
+
+def export_by_platform(extract: DataFrame, root: str, clean: bool = True, fmt: str = "parquet") -> DataFrame:
     """Write ``extract`` as one cleaned dataset per platform (exact text), plus a
     ``summary`` dataset (platform_summary) when there are 2 to 10 platforms.
 
     Platform datasets are partitions ``root/datasets/dataset=<platform>`` of one
     write; dynamic partition overwrite replaces earlier outputs of the same
-    name and leaves the others. Returns (dataset, row_count) per written dataset.
+    name and leaves the others. ``fmt`` is any Spark file format (``parquet``,
+    ``csv`` with a header, ``json``, ``orc``). Returns (dataset, row_count) per
+    written dataset.
     """
     spark = extract.sparkSession
     if extract.isEmpty():
@@ -49,27 +56,28 @@ def export_by_platform(extract: DataFrame, root: str, clean: bool = True) -> Dat
     keyed = extract.withColumn("dataset", F.col("platform"))
     out = X.clean_report(keyed, passthrough=["dataset"]) if clean else keyed
     datasets = f"{root}/datasets"
-    out.write.mode("overwrite").partitionBy("dataset").parquet(datasets)
+    _writer(out, fmt).option("partitionOverwriteMode", "dynamic").partitionBy("dataset").save(datasets)
     fs.claim(root)
     # The summary has one row per platform: its row counts are the datasets' sizes.
     rows = [(r["platform"], int(r["rows"])) for r in summary.select("platform", "rows").collect()]
     lo, hi = SUMMARY_RANGE
     if lo <= n_platforms <= hi:
-        summary.write.mode("overwrite").parquet(f"{root}/summary")
+        _writer(summary, fmt).save(f"{root}/summary")
         rows.append(("summary", n_platforms))
     summary.unpersist()
     return _counts(spark, rows)
 
 
-def excel_export(ev: DataFrame, root: str, as_of, days: int = 30, start=None, end=None, **filters) -> DataFrame:
+def excel_export(ev: DataFrame, root: str, as_of, days: int = 30, start=None, end=None, fmt: str = "parquet",
+                 **filters) -> DataFrame:
     """Filter as the user asks, clean, and write one dataset per platform plus a summary."""
-    return export_by_platform(X.filtered_extract(ev, as_of, days, start, end, **filters), root)
+    return export_by_platform(X.filtered_extract(ev, as_of, days, start, end, **filters), root, fmt=fmt)
 
 
 def quick_export(ev: DataFrame, root: str, as_of, hours: int = 24, platform: str | None = None,
-                 n: int = 1000) -> DataFrame:
+                 n: int = 1000, fmt: str = "parquet") -> DataFrame:
     """The newest ``n`` events of the last ``hours``, written per platform."""
-    return export_by_platform(X.quick_extract(ev, as_of, hours, platform, n), root)
+    return export_by_platform(X.quick_extract(ev, as_of, hours, platform, n), root, fmt=fmt)
 
 
 def scheduled_export(ev: DataFrame, root: str, as_of, days: int = 7, platform: str | None = None,
