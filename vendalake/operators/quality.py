@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendalake.operators.components import connected_components
 from vendalake.operators.extracts import wall_clock, with_payload_times
 from vendalake.functions import jsonpath as J
 from vendalake.schema import MONEY_SUM
@@ -80,41 +81,23 @@ def identity_links(ev: DataFrame) -> DataFrame:
     )
 
 
-def customer_identity_groups(ev: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def customer_identity_groups(ev: DataFrame) -> DataFrame:
     """Connected components of e-mails linked by shared documents.
 
-    Min-label propagation on the bipartite e-mail/document graph: every round
-    a document takes the smallest label of its e-mails and an e-mail the
-    smallest label of its documents, as two grouped aggregates over the
-    distinct links (never a pairwise join of the e-mails sharing a document).
-    Rounds repeat until no label changes; lineage is cut with reliable
-    checkpoints so long chains stay cheap to plan and survive executor loss.
+    Every document links its e-mails to the smallest of them, as a grouped
+    minimum over the distinct links (never a pairwise join of the e-mails
+    sharing a document); the components of these star edges are the groups.
     """
     work_root(ev.sparkSession)  # makes sure a checkpoint folder is set
-    links = identity_links(ev).persist()
-    labels = links.select("email").distinct().select("email", F.col("email").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        doc_label = links.join(labels, "email").groupBy("document").agg(F.min("label").alias("dlabel"))
-        proposed = (
-            links.join(doc_label, "document")
-            .groupBy("email")
-            .agg(F.min("dlabel").alias("proposed"))
-        )
-        new_labels = labels.join(proposed, "email", "left").select(
-            "email", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.persist()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "email").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
+    links = identity_links(ev).checkpoint()
+    first = links.groupBy("document").agg(F.min("email").alias("first_email"))
+    edges = links.join(first, "document").select("email", "first_email")
+    found = connected_components(edges, "email", "first_email")
+    labels = (
+        links.select("email").distinct()
+        .join(found.withColumnRenamed("node", "email"), "email", "left")
+        .select("email", F.coalesce("component", "email").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     docs = (
         links.join(labels, "email")
