@@ -29,7 +29,7 @@ RULES = (
     Rule("few_words", "n_words < 20"),
     Rule("repeated_windows", "100 * n_repeat_words > 30 * n_words"),
     Rule("symbols", "10 * n_symbols > n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0 AND 10 * n_dup_lines > 3 * size(filter(split(body, '\\n'), l -> l RLIKE '[^ \\t-\\r]'))"),
+    Rule("repeated_lines", "n_dup_lines > 0 AND 2 * n_dup_lines > size(filter(split(body, '\\n'), l -> l RLIKE '[^ \\t-\\r]'))"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
     Rule("repeated_word", "5 * size(filter(zip_with(words, slice(words, 2, size(words)), (a, b) -> a = b), same -> same)) > n_words"),
 )
