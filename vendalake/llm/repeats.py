@@ -31,6 +31,15 @@ _BASE = 0x9E3779B97F4A7C15
 _TABLE = np.array([int.from_bytes(hashlib.sha256(bytes([b])).digest()[:8], "little") | 1 for b in range(256)], np.uint64)
 
 
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, base, np.uint64))])
+
+
+_WEIGHT = _powers(_BASE, HASHED + LENGTH)
+_INVERSE = _powers(pow(_BASE, -1, 1 << 64), HASHED + LENGTH)
+
+
 def _power(n: int) -> np.uint64:
     return np.uint64(pow(_BASE, n, 1 << 64))
 
@@ -61,8 +70,8 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors_of(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of a text: hash, first start, and number of consecutive starts of strings that have it.
+def anchors_of(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Anchors of a text: hash, hash of the context, first start, and number of starts of strings that have it.
 
     The starts are all starts of ``length``-byte strings, each once. Long runs, as in
     periodic text, are cut, so that a context has a bounded length.
@@ -79,9 +88,12 @@ def anchors_of(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.
             nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
             count = np.minimum(np.repeat(count, cuts) - nth * width, width)
             first = np.repeat(first, cuts) + nth * width
-        found.append((least[first], first + at, count))
+        # Sums of weighted bytes give the hash of any stretch, brought back to its own start.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_TABLE[part] * _WEIGHT[:len(part)])])
+        context = (sums[first + count + length - 1] - sums[first]) * _INVERSE[first]
+        found.append((least[first], context ^ (context >> np.uint64(32)), first + at, count))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -170,55 +182,65 @@ def _bytes(text) -> bytes:
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
-    """``anchor, doc_id, at, count`` of every anchor of every text with an id."""
+def _anchors(docs: DataFrame, placed: bool) -> DataFrame:
+    """``anchor`` and ``doc_id`` of every anchor of every text with an id.
+
+    ``placed`` adds the hash of the context and where it is: start times 32 plus number of starts.
+    """
 
     def found(batches):
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 rows = [anchors_of(_bytes(t)) for t in part["text"]]
-                value, first, count = (np.concatenate(x) for x in zip(*rows))
+                anchor, context, first, count = (np.concatenate(x) for x in zip(*rows))
                 ids = np.repeat(part["doc_id"].to_numpy(np.int64), [len(r[0]) for r in rows])
-                yield pd.DataFrame({"anchor": value.view(np.int64), "doc_id": ids, "at": first, "count": count})
+                out = {"anchor": anchor.view(np.int64), "doc_id": ids}
+                if placed:
+                    out |= {"context": context.view(np.int64), "place": first * 32 + count}
+                yield pd.DataFrame(out)
 
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    return texts.mapInPandas(found, "anchor long, doc_id long, at int, count int")
+    schema = "anchor long, doc_id long" + ", context long, place long" * placed
+    return docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(found, schema)
 
 
 def _contexts(docs: DataFrame) -> DataFrame:
-    """``anchor, doc_id, at, context`` for every anchor that another document has too."""
+    """``anchor, context, doc_id, place`` for every anchor that another document has too."""
     shared = stored(
-        _anchors(docs).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+        _anchors(docs, placed=False).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         .filter("a < b").select("anchor"), "shared-anchors",
     )
-    hits = stored(
-        _anchors(docs).join(shared, "anchor").groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "at", "count")).alias("hits")), "anchor-hits",
+    return stored(_anchors(docs, placed=True).join(shared, "anchor"), "contexts")
+
+
+def _texts_of(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The bytes of contexts, each cut from the document that ``contexts`` names for it."""
+    wanted = contexts.groupBy(F.col("doc_id").alias("holder")).agg(
+        F.collect_list(F.struct("anchor", "context", "place", "several")).alias("wanted")
     )
 
     def cut(batches):
         for batch in batches:
-            for doc, text, found in zip(batch["doc_id"], batch["text"], batch["hits"]):
+            rows = []
+            for doc, text, wanted in zip(batch["holder"], batch["text"], batch["wanted"]):
                 data = _bytes(text)
-                yield pd.DataFrame(
-                    [(h["anchor"], doc, h["at"], data[h["at"]:h["at"] + h["count"] + LENGTH - 1]) for h in found],
-                    columns=["anchor", "doc_id", "at", "context"],
-                )
-
-    return stored(
-        docs.select("doc_id", "text").join(hits.hint("shuffle_hash"), "doc_id")
-        .mapInPandas(cut, "anchor long, doc_id long, at int, context binary"), "contexts",
+                for w in wanted:
+                    at, count = divmod(w["place"], 32)
+                    part = data[at:at + count + LENGTH - 1]
+                    # Rows that share an id may hold another text at this place.
+                    if len(part) == count + LENGTH - 1:
+                        rows.append((w["anchor"], w["context"], doc, w["several"], part))
+            yield pd.DataFrame(rows, columns=["anchor", "context", "first", "several", "bytes"])
+
+    return docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("holder")).mapInPandas(
+        cut, "anchor long, context long, first long, several long, bytes binary"
     )
 
 
-def _marked(contexts: DataFrame) -> DataFrame:
-    """Distinct contexts with their first document and the starts of strings that smaller documents have."""
-    distinct = stored(
-        contexts.groupBy("anchor", "context").agg(F.min("doc_id").alias("first")), "distinct-contexts"
-    )
-    sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    several = distinct.join(sizes, "anchor")
+def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``anchor, context, starts``: the strings of a context that a smaller document has in another context."""
+    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("several")).filter("several > 1")
+    texts = stored(_texts_of(docs, distinct.join(several, "anchor")), "context-texts")
 
     def indexed(batches):
         """Contexts come sorted by anchor; whole anchors are indexed together."""
@@ -226,54 +248,58 @@ def _marked(contexts: DataFrame) -> DataFrame:
 
         def flush(rows):
             every = pd.concat(rows, ignore_index=True)
-            starts = earlier(every["context"].tolist(), every["first"].to_numpy(np.int64))
+            starts = earlier(every["bytes"].tolist(), every["first"].to_numpy(np.int64))
             return every.assign(starts=starts)[["anchor", "context", "starts"]][[bool(s) for s in starts]]
 
         for batch in batches:
-            lengths = batch["context"].map(len)
-            # An anchor may go on in the next batch, so the last one waits.
-            cut = (batch["anchor"] == batch["anchor"].iloc[-1]).to_numpy().argmax() if len(batch) else 0
-            if size + lengths.sum() > INDEXED and (cut or held and held[-1]["anchor"].iloc[-1] != batch["anchor"].iloc[0]):
-                yield flush([*held, batch.iloc[:cut]])
-                held, size = [], 0
-                batch, lengths = batch.iloc[cut:], lengths.iloc[cut:]
+            if not len(batch):
+                continue
+            if size > INDEXED:
+                # An anchor that goes on in this batch is finished first.
+                rest = int((batch["anchor"] == held[-1]["anchor"].iloc[-1]).sum())
+                if rest < len(batch):
+                    yield flush([*held, batch.iloc[:rest]])
+                    held, size, batch = [], 0, batch.iloc[rest:]
             held.append(batch)
-            size += int(lengths.sum())
-        if size:
+            size += int(batch["bytes"].map(len).sum())
+        if held:
             yield flush(held)
 
-    schema = "anchor long, context binary, starts array<int>"
+    schema = "anchor long, context long, starts array<int>"
     by_index = (
-        several.filter(F.col("n") <= CONTEXTS).select("anchor", "context", "first")
+        texts.filter(F.col("several") <= CONTEXTS).drop("several")
         .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(indexed, schema)
     )
     # Anchors of very common strings: every string by itself, so that they spread over all tasks.
-    single = several.filter(F.col("n") > CONTEXTS).select(
-        "anchor", "context", "first", F.explode(F.sequence(F.lit(0), F.length("context") - LENGTH)).alias("at")
-    ).withColumn("string", F.expr(f"substring(context, at + 1, {LENGTH})"))
+    single = texts.filter(F.col("several") > CONTEXTS).select(
+        "anchor", "context", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("at")
+    ).withColumn("string", F.expr(f"substring(bytes, at + 1, {LENGTH})")).drop("bytes")
     least = single.groupBy("string").agg(F.min("first").alias("least"))
     by_string = (
         single.join(least, "string").filter("least < first")
         .groupBy("anchor", "context").agg(F.collect_list("at").alias("starts"))
     )
-    return distinct.join(by_index.union(by_string), ["anchor", "context"], "left")
+    return by_index.union(by_string)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the byte ``spans`` to remove, for documents that have any."""
     contexts = _contexts(docs)
-    known = _marked(contexts)
+    distinct = stored(
+        contexts.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+        .select("anchor", "context", "first.*"), "distinct-contexts",
+    )
+    marked = stored(_marked(docs, distinct), "marked-contexts")
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def union(starts: pd.Series) -> pd.Series:
         found = (spans_of([int(s) for part in parts for s in part]) for parts in starts)
         return pd.Series([[{"start": a, "end": b} for a, b in spans] for spans in found], dtype=object)
 
-    every = F.sequence(F.lit(0), F.length("context") - LENGTH)
-    starts = F.when(F.col("doc_id") > F.col("first"), every).otherwise(F.col("starts"))
-    placed = contexts.join(known, ["anchor", "context"]).select(
-        "doc_id", F.transform(starts, lambda s: s + F.col("at")).alias("starts")
-    )
+    known = distinct.select("anchor", "context", F.col("doc_id").alias("first")).join(marked, ["anchor", "context"], "left")
+    at, count = F.shiftright("place", 5).cast("int"), F.col("place").bitwiseAND(31).cast("int")
+    starts = F.when(F.col("doc_id") > F.col("first"), F.sequence(F.lit(0), count - 1)).otherwise(F.col("starts"))
+    placed = contexts.join(known, ["anchor", "context"]).select("doc_id", F.transform(starts, lambda s: s + at).alias("starts"))
     return (
         placed.filter("size(starts) > 0").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
         .select("doc_id", union("starts").alias("spans"))
