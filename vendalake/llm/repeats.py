@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vendalake.llm.corpus import stored
 
 LENGTH = 50
-GRAM = 24
+GRAM = 16
 #: Bytes of text that are hashed, or indexed, at once.
 HASHED, INDEXED = 1 << 20, 1 << 21
 #: An anchor with more contexts than this compares single strings instead of an index.
@@ -111,28 +111,35 @@ class RunLengthIndex:
         ends = np.cumsum(sizes) - 1
         symbols[ends] = 0
         self.owner = np.repeat(np.arange(len(texts)), sizes)
-        total = len(symbols)
+        total, last = len(symbols), np.repeat(ends, sizes)
 
         def shifted(rank: np.ndarray, by: int) -> np.ndarray:
             """Rank of the suffix ``by`` symbols on, 0 beyond the string's end."""
             to = np.arange(total) + by
-            inside = to <= np.repeat(ends, sizes)
-            return np.where(inside, rank[np.minimum(to, total - 1)] + 1, 0)
+            return np.where(to <= last, rank[np.minimum(to, total - 1)] + 1, 0)
 
         def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return np.unique(a * (total + 2) + b, return_inverse=True)[1]
 
-        rank, width, prefix = symbols, 1, None
-        while width < sizes.max():
+        # Seven symbols of nine bits are ranked at once, then the width doubles.
+        rank, width, prefix = np.zeros(total, np.int64), 7, None
+        for k in range(7):
+            to = np.arange(total) + k
+            rank = rank << 9 | np.where(to <= last, symbols[np.minimum(to, total - 1)], 0)
+        rank = np.unique(rank, return_inverse=True)[1]
+        while 2 * width < sizes.max() or 2 * width <= length:
             if width <= length < 2 * width:
                 prefix = paired(rank, shifted(rank, length - width))
             rank, width = paired(rank, shifted(rank, width)), 2 * width
         if prefix is None:
-            prefix = rank
-        rows = np.lexsort((self.owner, rank))
-        self.group = np.unique(prefix[rows], return_inverse=True)[1]
+            prefix = paired(rank, shifted(rank, length - width))
+        # Equal suffixes stay in the order of their texts.
+        rows = np.argsort(rank * (total + 2) + shifted(rank, width), kind="stable")
+        self.group = np.concatenate([[0], np.cumsum(np.diff(prefix[rows]) != 0)])
         self.place = rows
-        before = np.where(np.isin(rows, ends - sizes + 1), 0, symbols[rows - 1])
+        whole = np.zeros(total, bool)
+        whole[ends - sizes + 1] = True
+        before = np.where(whole[rows], 0, symbols[rows - 1])
         self.start = np.concatenate([[0], np.flatnonzero(before[1:] != before[:-1]) + 1])
         head, run = before[self.start], np.diff(np.append(self.start, total))
         # Rows reached by a run's symbols follow those of smaller symbols and of earlier runs.
@@ -185,7 +192,7 @@ def _bytes(text) -> bytes:
 def _anchors(docs: DataFrame, placed: bool) -> DataFrame:
     """``anchor`` and ``doc_id`` of every anchor of every text with an id.
 
-    ``placed`` adds the hash of the context and where it is: start times 32 plus number of starts.
+    ``placed`` adds the hash of the context and where it is: start times 64 plus number of starts.
     """
 
     def found(batches):
@@ -197,7 +204,7 @@ def _anchors(docs: DataFrame, placed: bool) -> DataFrame:
                 ids = np.repeat(part["doc_id"].to_numpy(np.int64), [len(r[0]) for r in rows])
                 out = {"anchor": anchor.view(np.int64), "doc_id": ids}
                 if placed:
-                    out |= {"context": context.view(np.int64), "place": first * 32 + count}
+                    out |= {"context": context.view(np.int64), "place": first * 64 + count}
                 yield pd.DataFrame(out)
 
     schema = "anchor long, doc_id long" + ", context long, place long" * placed
@@ -225,7 +232,7 @@ def _texts_of(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             for doc, text, wanted in zip(batch["holder"], batch["text"], batch["wanted"]):
                 data = _bytes(text)
                 for w in wanted:
-                    at, count = divmod(w["place"], 32)
+                    at, count = divmod(w["place"], 64)
                     part = data[at:at + count + LENGTH - 1]
                     # Rows that share an id may hold another text at this place.
                     if len(part) == count + LENGTH - 1:
@@ -297,7 +304,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pd.Series([[{"start": a, "end": b} for a, b in spans] for spans in found], dtype=object)
 
     known = distinct.select("anchor", "context", F.col("doc_id").alias("first")).join(marked, ["anchor", "context"], "left")
-    at, count = F.shiftright("place", 5).cast("int"), F.col("place").bitwiseAND(31).cast("int")
+    at, count = F.shiftright("place", 6).cast("int"), F.col("place").bitwiseAND(63).cast("int")
     starts = F.when(F.col("doc_id") > F.col("first"), F.sequence(F.lit(0), count - 1)).otherwise(F.col("starts"))
     placed = contexts.join(known, ["anchor", "context"]).select("doc_id", F.transform(starts, lambda s: s + at).alias("starts"))
     return (
