@@ -142,6 +142,7 @@ class RunLengthIndex:
         before = np.where(whole[rows], 0, symbols[rows - 1])
         self.start = np.concatenate([[0], np.flatnonzero(before[1:] != before[:-1]) + 1])
         head, run = before[self.start], np.diff(np.append(self.start, total))
+        self.run = np.repeat(np.arange(len(head), dtype=np.int32), run)
         # Rows reached by a run's symbols follow those of smaller symbols and of earlier runs.
         order = np.argsort(head, kind="stable")
         self.target = np.empty(len(head), np.int64)
@@ -149,7 +150,7 @@ class RunLengthIndex:
 
     def step(self, rows: np.ndarray) -> np.ndarray:
         """Rows of the suffixes that are one symbol longer."""
-        run = np.searchsorted(self.start, rows, "right") - 1
+        run = self.run[rows]
         return self.target[run] + rows - self.start[run]
 
 
