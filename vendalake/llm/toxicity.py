@@ -118,10 +118,13 @@ def worst(model: Model, texts: list[str], known: dict[str, float]) -> np.ndarray
 
 def kernel(rows: list, landmarks: list) -> np.ndarray:
     """Kernel values of every row against every landmark."""
-    dense = np.zeros((CODES**3, len(landmarks)), np.float32)
+    used = np.unique(np.concatenate([index for index, _ in landmarks]))
+    place = np.full(CODES**3, len(used))  # triples that no landmark has share a row of zeros
+    place[used] = np.arange(len(used))
+    dense = np.zeros((len(used) + 1, len(landmarks)), np.float32)
     for j, (index, value) in enumerate(landmarks):
-        dense[index, j] = value
-    return np.array([value.astype(np.float32) @ dense[index] for index, value in rows], float).reshape(len(rows), -1)
+        dense[place[index], j] = value
+    return np.array([value.astype(np.float32) @ dense[place[index]] for index, value in rows], float).reshape(len(rows), -1)
 
 
 def fit_words(positive: list[str], negative: list[str], landmarks: int) -> tuple[np.ndarray, float]:
@@ -136,7 +139,7 @@ def fit_words(positive: list[str], negative: list[str], landmarks: int) -> tuple
     every = np.arange(points.shape[1] + 1)
     rows = [(every, np.append(p, 1.0)) for p in points]
     signs = np.repeat([1.0, -1.0], [len(positive), len(negative)])
-    weights = fit_svm(rows, signs, len(every), np.where(signs > 0, 10.0, 10.0), rounds=30)
+    weights = fit_svm(rows, signs, len(every), 10.0, rounds=30)
     table = np.zeros(CODES**3)
     for share, (index, value) in zip(root @ weights[:-1], chosen):
         table[index] += share * value
