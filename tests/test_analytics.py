@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import defaultdict
 from decimal import Decimal
 
@@ -166,10 +167,10 @@ def test_daily_sales_trend_fills_gaps_and_empty_range(spark, sf001):
     assert D.daily_sales_trend(ev, "2030-01-05", "2030-01-01").count() == 0
 
 
-def test_forecast_beats_nothing_worse_than_twice_the_mean(spark, sf001):
-    ev = tables.events(spark, sf001)
-    mae, base = FC.holdout_error(ev)
-    assert math.isfinite(mae) and mae <= 2 * base
+def test_forecast_beats_each_platforms_mean(spark, sf001):
+    for folder in (sf001, os.path.join(os.path.dirname(sf001), "sf0.1")):
+        mae, base = FC.holdout_error(tables.events(spark, folder))
+        assert math.isfinite(mae) and mae < base
     out = runs.daily_revenue_forecast(spark, sf001).collect()
     assert out and all(r["forecast_sales_value"] >= 0 for r in out)
 

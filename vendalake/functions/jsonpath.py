@@ -27,17 +27,28 @@ WHITESPACE = (
 )
 
 
+_END = "end of payload"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not JSON.
+    """Parse JSON text into a VARIANT; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text
+    is read as the first of two array items, whose second marks the end.
 
     A key repeated in one object keeps its last value when the session sets
     ``spark.sql.variant.allowDuplicateKeys`` (see ``vendalake.session``).
     """
-    return F.try_parse_json(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    both = F.filter(
+        F.array(F.try_variant_get(items, "$", "array<variant>")),
+        lambda found: (F.size(found) == 2) & (F.try_variant_get(found[1], "$", "string") == _END),
+    )
+    return F.get(F.get(both, F.lit(0)), F.lit(0))
 
 
 def _quote(key: str) -> str:
-    return "['" + key.replace("'", "\\'") + "']"
+    return f'["{key}"]' if "'" in key else f"['{key}']"
 
 
 def path_of(*keys: str | int) -> str:

@@ -16,11 +16,14 @@ from vendalake.functions import jsonpath as J
 
 EXACT = "decimal(38,10)"
 MONEY_MAX = Decimal("99999999.99")
+# A cast alone also takes type suffixes such as "10f" or "49.90d".
+PLAIN_NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))$"
 
 
 def text_number(s: Column) -> tuple[Column, Column]:
     """(exact decimal, double) of numeric text; both NULL when it is not a number."""
     s = J.strip(s)
+    s = F.when(s.rlike(PLAIN_NUMBER), s)
     return s.try_cast(EXACT), s.try_cast("double")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake.functions.display import cart_amount_text, or_na
-from vendalake.functions.scopes import DashboardRange, dashboard_scope, days_scope
+from vendalake.functions.scopes import DashboardRange, bounds_scope, dashboard_scope, days_scope
 from vendalake.functions.taxonomy import event_class, is_class, named
 from vendalake.schema import MONEY_SUM
 
@@ -117,6 +117,45 @@ def refunds_by_platform(ev: DataFrame, start=None, end=None, platform=None, as_o
     )
 
 
+def refund_rate_by_product(ev: DataFrame, start=None, end=None, platform=None, as_of=None) -> DataFrame:
+    """Refund rows over sale rows per platform and product; NULL for a product without sales in the range.
+
+    A refund counts on the day it arrives, so the rate can exceed 1.
+    """
+    classed = dashboard_scope(ev, start, end, platform, as_of).filter(named("product_name")).select(
+        "platform", "product_name", is_class("sale").alias("sale"), is_class("refund").alias("refund")
+    )
+    counts = classed.filter("sale OR refund").groupBy("platform", "product_name").agg(
+        F.count_if("sale").alias("sales_count"), F.count_if("refund").alias("refund_count")
+    )
+    return counts.withColumn("refund_rate", F.try_divide(F.col("refund_count").cast("double"), "sales_count"))
+
+
+def cohort_retention(ev: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of the cohort buy again, and their share.
+
+    Purchases are reduced to one row per customer and month before anything else.
+    The grid of cohorts and months has a row per pair of months only.
+    """
+    active = ev.filter(is_class("sale") & named("customer_email")).select(
+        "customer_email", F.trunc(F.col("created_at").cast("date"), "month").alias("month")
+    ).distinct()
+    first = active.groupBy("customer_email").agg(F.min("month").alias("cohort_month"))
+    since = F.round(F.months_between("month", "cohort_month")).cast("int")
+    seen = active.join(first, "customer_email").groupBy("cohort_month", since.alias("month_number")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    sizes = seen.filter("month_number = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    latest = active.agg(F.max("month").alias("latest"))
+    months = F.sequence(F.lit(0), F.round(F.months_between("latest", "cohort_month")).cast("int"))
+    grid = sizes.join(F.broadcast(latest)).select("cohort_month", "cohort_size", F.explode(months).alias("month_number"))
+    count = F.coalesce("active_customers", F.lit(0))
+    return grid.join(seen, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", "month_number", "cohort_size", count.alias("active_customers"),
+        (count.cast("double") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def platform_share(ev: DataFrame, start=None, end=None, platform=None, as_of=None) -> DataFrame:
     """Each platform's share of the sales value (NULL when the total is 0)."""
     perf = platform_performance(ev, start, end, platform, as_of).select("platform", "profit")
@@ -210,8 +249,10 @@ def unrecovered_carts(ev: DataFrame, start=None, end=None, platform=None, as_of=
     carts = dashboard_scope(ev, start, end, platform, as_of).filter(
         is_class("abandon") & named("customer_email") & named("product_name")
     )
+    # Only a sale after a cart can recover it, so none before the range is read.
+    first = dt.datetime.combine(DashboardRange.resolve(start, end, as_of).start, dt.time())
     latest_sale = (
-        ev.filter(is_class("sale") & named("customer_email") & named("product_name"))
+        bounds_scope(ev, first, None).filter(is_class("sale") & named("customer_email") & named("product_name"))
         .groupBy("customer_email", "product_name")
         .agg(F.max("created_at").alias("last_sale_at"))
     )
@@ -224,7 +265,7 @@ def unrecovered_carts(ev: DataFrame, start=None, end=None, platform=None, as_of=
 def table_span(ev: DataFrame) -> tuple[dt.date, dt.date] | None:
     """First and last calendar day of ``created_at`` (None for an empty table).
 
-    One tiny aggregate; Parquet footers answer it without reading rows.
+    One aggregate over the ``created_at`` column alone.
     """
     row = ev.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
     if row is None or row["lo"] is None:

@@ -3,6 +3,8 @@ payload timestamps and payload flattening."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,9 +112,9 @@ def filter_events(
     if status:
         out = out.filter(F.col("status").ilike(f"%{status}%"))
     if min_amount is not None and min_amount != "":
-        out = out.filter(F.col("amount") >= F.lit(min_amount).cast("decimal(20,2)"))
+        out = out.filter(F.col("amount") >= F.lit(Decimal(str(min_amount))))
     if max_amount is not None and max_amount != "":
-        out = out.filter(F.col("amount") <= F.lit(max_amount).cast("decimal(20,2)"))
+        out = out.filter(F.col("amount") <= F.lit(Decimal(str(max_amount))))
     return out
 
 
@@ -173,7 +175,7 @@ def clean_report(df: DataFrame, labels: dict[str, str] | None = None, passthroug
 
 # Stamps with date and time separated by T or a space, an optional fraction and
 # an optional trailing zone (Z, UTC or an offset), which is dropped.
-_STAMP = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?\s*(Z|UTC|[+-]\d{2}:?\d{2})?\s*$"
+_STAMP = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z| ?UTC|[+-]\d{2}:\d{2})?\z"
 
 
 def wall_clock(value: Column) -> Column:

@@ -2,9 +2,10 @@
 
 The history is the dashboard's daily sales value per (platform, date),
 zero-filled over each platform's date range. One linear model is fitted on
-all platforms at once with per-platform level and trend terms plus a shared
-day-of-week profile; the design matrix has a handful of columns, so training
-is a distributed aggregate over the daily rows, never over raw events.
+all platforms at once: a level per platform and a shared day-of-week profile.
+Its Huber loss counts far-off days by their distance, not its square, so a single
+mistyped sale of a hundred million does not move the forecast. Training is a
+distributed aggregate over the daily rows, never over raw events.
 """
 
 from __future__ import annotations
@@ -12,19 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendalake.functions.taxonomy import is_class
 
-# Day zero of the trend feature (features are standardised before fitting).
-EPOCH = dt.date(2000, 1, 1)
-
 
 def daily_history(ev: DataFrame) -> DataFrame:
-    """(platform, date, t, dow, sales_value) for every day of each platform's range."""
+    """(platform, date, dow, sales_value) for every day of each platform's range."""
     daily = (
         ev.filter(is_class("sale"))
         .groupBy("platform", F.to_date("created_at").alias("date"))
@@ -35,7 +33,6 @@ def daily_history(ev: DataFrame) -> DataFrame:
     return spine.join(daily, ["platform", "date"], "left").select(
         "platform",
         "date",
-        F.datediff("date", F.lit(EPOCH)).cast("double").alias("t"),
         F.dayofweek("date").cast("string").alias("dow"),
         F.coalesce("sales_value", F.lit(0.0)).alias("sales_value"),
     )
@@ -47,31 +44,28 @@ def _pipeline(reg: float) -> Pipeline:
             StringIndexer(inputCol="platform", outputCol="platform_ix", handleInvalid="keep"),
             StringIndexer(inputCol="dow", outputCol="dow_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["platform_ix", "dow_ix"], outputCols=["platform_vec", "dow_vec"], dropLast=False),
-            VectorAssembler(inputCols=["t"], outputCol="t_vec"),
-            Interaction(inputCols=["platform_vec", "t_vec"], outputCol="platform_trend"),
-            VectorAssembler(inputCols=["platform_vec", "platform_trend", "dow_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="sales_value", regParam=reg, elasticNetParam=0.0),
+            VectorAssembler(inputCols=["platform_vec", "dow_vec"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="sales_value", regParam=reg, loss="huber", maxIter=200),
         ]
     )
 
 
-def fit(history: DataFrame, reg: float = 0.1):
+def fit(history: DataFrame, reg: float = 0.001):
     return _pipeline(reg).fit(history)
 
 
 def future_days(history: DataFrame, horizon: int) -> DataFrame:
     """The ``horizon`` days after each platform's last day, with model inputs."""
-    last = history.groupBy("platform").agg(F.max("date").alias("last"), F.max("t").alias("t_last"))
-    steps = last.select("platform", "last", "t_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
+    last = history.groupBy("platform").agg(F.max("date").alias("last"))
+    steps = last.select("platform", "last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
     return steps.select(
         "platform",
         F.date_add("last", F.col("k")).alias("date"),
-        (F.col("t_last") + F.col("k")).cast("double").alias("t"),
         F.dayofweek(F.date_add("last", F.col("k"))).cast("string").alias("dow"),
     )
 
 
-def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, reg: float = 0.1) -> DataFrame:
+def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, reg: float = 0.001) -> DataFrame:
     """Forecast sales value for the next ``horizon`` days of every platform."""
     history = daily_history(ev).persist()
     model = fit(history, reg)
@@ -83,7 +77,7 @@ def daily_revenue_forecast(ev: DataFrame, horizon: int = 7, reg: float = 0.1) ->
     )
 
 
-def holdout_error(ev: DataFrame, holdout_days: int = 14, reg: float = 0.1) -> tuple[float, float]:
+def holdout_error(ev: DataFrame, holdout_days: int = 14, reg: float = 0.001) -> tuple[float, float]:
     """(model MAE, mean-baseline MAE) on the last ``holdout_days`` of history."""
     history = daily_history(ev).persist()
     cut = history.agg(F.max("date")).first()[0] - dt.timedelta(days=holdout_days)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vendalake.functions.scopes import bounds_scope, platform_filter, to_datetime, ts_lit
+from vendalake.functions.scopes import bounds_scope, platform_filter, to_datetime
 from vendalake.functions.taxonomy import event_category, event_class, is_category, named
 from vendalake.operators.dashboard import sum0
 from vendalake.schema import MONEY_SUM
@@ -129,11 +129,8 @@ def sales_anomalies(ev: DataFrame, as_of, days: int = 90, min_days: int = 7, thr
     cut_day = to_datetime(as_of).date() - dt.timedelta(days=days)
     cut = dt.datetime.combine(cut_day, dt.time())
     daily = (
-        ev.filter(
-            (F.col("created_at") >= ts_lit(cut))
-            & is_category("conversion")
-            & (F.col("amount") > 0)
-        )
+        bounds_scope(ev, cut, None)
+        .filter(is_category("conversion") & (F.col("amount") > 0))
         .groupBy(F.to_date("created_at").alias("date"))
         .agg(
             F.count(F.lit(1)).alias("sales_count"),

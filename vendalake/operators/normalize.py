@@ -21,6 +21,7 @@ Dialects (paths from the payload root unless noted):
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -66,8 +67,8 @@ class Credentials:
 
     @classmethod
     def from_table(cls, secrets: DataFrame) -> "Credentials":
-        """Collect the credentials table (one row per platform, a proven small bound)."""
-        return cls.from_rows(secrets.limit(1000).collect())
+        """Collect the credentials of the known platforms; other rows of the table are not read."""
+        return cls.from_rows(secrets.filter(F.col("platform").isin(*SIGNED_PLATFORMS, "cakto")).distinct().collect())
 
 
 # JSON nodes each dialect reads: (column, base, keys). Base "v" is the payload
@@ -564,9 +565,13 @@ DIALECTS = {"kirvano": _kirvano, "hubla": _hubla, "braip": _braip, "cakto": _cak
 _SECRET_FIELD = r'("secret"\s*:\s*)"(?:[^"\\]|\\.)*"'
 
 
-def mask_secret(platform: Column, body: Column) -> Column:
-    """Cakto bodies with the payload ``secret`` value replaced by ``***``."""
-    return F.when(platform == "cakto", F.regexp_replace(body, _SECRET_FIELD, '$1"***"')).otherwise(body)
+def mask_secret(platform: Column, body: Column, live: str | None = None) -> Column:
+    """Cakto bodies with the payload ``secret`` value replaced by ``***``.
+
+    Bodies landed under any other platform text lose the configured secret ``live``.
+    """
+    other = F.replace(body, F.lit(json.dumps(live)), F.lit('"***"')) if live else body
+    return F.when(platform == "cakto", F.regexp_replace(body, _SECRET_FIELD, '$1"***"')).otherwise(other)
 
 
 def _signature_ok(creds: Credentials) -> Column:
@@ -733,7 +738,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> l
         .when(F.coalesce(F.col("_bad_shape"), F.lit(False)), F.lit("bad_shape"))
         .when(too_long | ~F.coalesce(F.col("_fits"), F.lit(True)), F.lit("out_of_range"))
     )
-    final = ["*", reason.alias("reject_reason"), mask_secret(platform, F.col("body")).alias("raw_data")]
+    final = ["*", reason.alias("reject_reason"), mask_secret(platform, F.col("body"), creds.payload_secret).alias("raw_data")]
     return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 
@@ -761,7 +766,7 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
     spark = dl.sparkSession
     ensure_job_settings(spark)
     key = (
-        id(spark), wide, thousands, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
+        spark.sparkContext.applicationId, wide, thousands, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
     )
     if key not in _STAGE_CACHE:
         _STAGE_CACHE[key] = _stage_columns(creds, wide, thousands)

@@ -26,7 +26,7 @@ from vendalake.plans import dashboard as DB
 from vendalake.plans import exports as EX
 from vendalake.plans import ingest as IG
 from vendalake.session import fresh_dir
-from vendalake.sources import eventstore, fs, tables
+from vendalake.sources import eventstore, tables
 from vendalake.streaming import ingest as SI
 from vendalake.streaming import kpis as SK
 from vendalake.sources.deliveries import distinct_deliveries, read_deliveries as _read_deliveries
@@ -60,17 +60,10 @@ class WholeTable:
         return cls(*span)
 
 
-_SPANS: dict[tuple[str, int | None], WholeTable] = {}
-
-
 def _ev(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, WholeTable]:
-    """The event table and its whole-table parameters (remembered per file version)."""
+    """The event table and its whole-table parameters (read anew on every run)."""
     ev = tables.events(spark, tables_dir)
-    path = tables.table_path(tables_dir, "sales_events")
-    key = (path, fs.modified(spark, path))
-    if key not in _SPANS:
-        _SPANS[key] = WholeTable.of(ev)
-    return ev, _SPANS[key]
+    return ev, WholeTable.of(ev)
 
 
 # Dashboard ---------------------------------------------------------------------------
@@ -104,6 +97,15 @@ def refunds_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.refunds_by_platform(ev, w.first_day, w.last_day)
 
 
+def refund_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ev, w = _ev(spark, tables_dir)
+    return D.refund_rate_by_product(ev, w.first_day, w.last_day)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.cohort_retention(tables.events(spark, tables_dir))
+
+
 def platform_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev, w = _ev(spark, tables_dir)
     return D.platform_share(ev, w.first_day, w.last_day)

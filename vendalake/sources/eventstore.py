@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vendalake.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from vendalake.session import ensure_job_settings
 from vendalake.sources import fs
 
 PARTITION_COLUMNS = ["event_date", "load_id"]
+# Named in full, so that a table whose loads held no rows can be read as well.
+TABLE_SCHEMA = T.StructType(
+    [EVENT_SCHEMA[c] for c in EVENT_COLUMNS]
+    + [T.StructField("event_date", T.DateType()), T.StructField("load_id", T.StringType())]
+)
 
 
 def with_partitions(events: DataFrame, load_id: str) -> DataFrame:
@@ -61,13 +67,12 @@ def write_load(events: DataFrame, path: str, load_id: str, cluster: bool = True)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The event table: 23 canonical columns plus ``event_date`` and ``load_id``."""
-    df = spark.read.option("basePath", path).parquet(path)
-    cols = [F.col(c).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in EVENT_COLUMNS]
-    return df.select(*cols, F.col("event_date").cast("date"), F.col("load_id").cast("string"))
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return fs.exists(spark, path)
+    """Whether a partitioned table holds any load; one without rows has no partition folders."""
+    return any(is_dir and "=" in name for name, is_dir in fs.list_dir(spark, path))
 
 
 def load_dates(df: DataFrame, date_col: str) -> list:

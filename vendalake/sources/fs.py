@@ -29,14 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fsys.exists(hpath))
 
 
-def modified(spark: SparkSession, path: str) -> int | None:
-    """Modification time of a file or folder in milliseconds (None when it does not exist)."""
-    fsys, hpath = _fs_and_path(spark, path)
-    if not fsys.exists(hpath):
-        return None
-    return int(fsys.getFileStatus(hpath).getModificationTime())
-
-
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of a folder; empty when it does not exist."""
     fsys, hpath = _fs_and_path(spark, path)

@@ -4,9 +4,9 @@ event table itself, always with an explicit schema."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vendalake.sources import fs
 from vendalake.schema import (
     BACKUP_FILES_SCHEMA,
     DELIVERY_SCHEMA,
@@ -38,11 +38,10 @@ def scan_events(spark: SparkSession, path: str, table: str = "webhooks",
         from vendalake.sources.maintenance import read_database_events
 
         return read_database_events(spark, path, table, properties)
-    df = spark.read.parquet(path)
-    cols = [F.col(c).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in EVENT_COLUMNS]
-    if "event_date" in df.columns:
-        cols.append(F.col("event_date").cast("date"))
-    return df.select(*cols)
+    fields = [EVENT_SCHEMA[c] for c in EVENT_COLUMNS]
+    if any(name.startswith("event_date=") for name, _ in fs.list_dir(spark, path)):
+        fields.append(T.StructField("event_date", T.DateType()))
+    return read_parquet(spark, path, T.StructType(fields))
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
