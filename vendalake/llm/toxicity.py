@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vendalake.llm.linear import fit_sigmoid, fit_svm, probability
 
 #: Labelled rows that one fit reads at most.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 LANDMARKS = 300
 #: Weight lost with each character between the letters of a subsequence.
 DECAY = 0.5
@@ -96,12 +96,15 @@ class Model:
 
     def margins(self, names: list[str]) -> np.ndarray:
         """Score of each word: the kernel expansion, divided by the word's own length."""
-        total, squares = np.zeros(len(names)), np.zeros(len(names))
-        if names:
-            for index, weight in triples(codes(names)):
+        out = np.full(len(names), self.constant)
+        for at in range(0, len(names), 5_000):
+            part = names[at:at + 5_000]
+            total, squares = np.zeros(len(part)), np.zeros(len(part))
+            for index, weight in triples(codes(part)):
                 total += (self.table[index] * weight).sum(1)
                 squares += (weight * weight).sum(1)
-        return self.constant + total / np.sqrt(np.maximum(squares, 1e-9))
+            out[at:at + 5_000] += total / np.sqrt(np.maximum(squares, 1e-9))
+        return out
 
 
 def worst(model: Model, texts: list[str], known: dict[str, float]) -> np.ndarray:
@@ -110,9 +113,7 @@ def worst(model: Model, texts: list[str], known: dict[str, float]) -> np.ndarray
         known.clear()
     found = [words(t) for t in texts]
     new = list(set().union(*found).difference(known))
-    for at in range(0, len(new), 20_000):
-        part = new[at:at + 20_000]
-        known.update(zip(part, model.margins(part).tolist()))
+    known.update(zip(new, model.margins(new).tolist()))
     return np.array([max(map(known.__getitem__, w), default=model.constant) for w in found], float)
 
 
@@ -157,7 +158,8 @@ def fit(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, rounds
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2) if len(labels) else 0.5
         return Model(np.zeros(CODES**3), 0.0, 1.0, float(np.log(share / (1 - share))))
-    found = [words(t) for t in texts]
+    one: dict[str, str] = {}  # a word that many texts share is held once
+    found = [{one.setdefault(w, w) for w in words(t)} for t in texts]
     learn = np.arange(len(texts)) % 4 != 3
     if len(set(labels[learn].tolist())) < 2:
         learn[:] = True
