@@ -19,7 +19,7 @@ CAPACITY = 2048
 #: Id written after each document.
 END_ID = 1
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Tokens packed together by one task call.
 GROUP_TOKENS = 1 << 25
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct words and piece pairs that a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")

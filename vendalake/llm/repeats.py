@@ -23,7 +23,7 @@ from vendalake.llm.corpus import stored
 LENGTH = 50
 GRAM = 16
 #: Bytes of text that are hashed, or indexed, at once.
-HASHED, INDEXED = 1 << 20, 1 << 21
+HASHED, INDEXED = 1 << 20, 1 << 20
 #: An anchor with more contexts than this compares single strings instead of an index.
 CONTEXTS = 20_000
 

@@ -31,7 +31,7 @@ PART = 24
 #: Letters are folded to this many codes; 0 pads.
 CODES = 64
 #: Distinct words whose score a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
 _GAPS = [(a, b) for a in range(1, SKIPPED + 2) for b in range(1, SKIPPED + 3 - a)]
