@@ -14,14 +14,16 @@ piece that can end there.
 from __future__ import annotations
 
 import re
+from array import array
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct words and piece pairs that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -47,7 +49,7 @@ class PieceModel:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit integers
         # Pieces that merging never builds from their own text can't end a place.
         self.reachable = {p for p in self.ids if self.merged(p) == [p]}
 
@@ -107,15 +109,15 @@ class PieceModel:
                 else:
                     found.append(tuple(self.bytes[b] for b in piece.encode("utf-8", "surrogatepass")))
                 at -= len(piece)
-            self.words[word] = tuple(i for part in reversed(found) for i in part)
+            self.words[word] = array("i", [i for part in reversed(found) for i in part]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.encode_words(list(set().union(*split).difference(self.words)))
-        return [[i for w in s for i in self.words[w]] for s in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, s)), np.int32) for s in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: the exact inverse of :meth:`encode` for texts without ``▁``."""
