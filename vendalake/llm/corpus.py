@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalake.session import fresh_dir
+from vendalake.sources import fs
 from vendalake.sources.tables import table_path
 
 #: White space as every word rule here sees it: space and the ASCII controls 9 to 13.
 SPACES = " \t\n\x0b\f\r"
 
 
+_written: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A corpus table (``documents``, ``labels``, ``pages``, ``embeddings``) of a warehouse folder."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -36,7 +41,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(setting, before)
-    return spark.read.schema(df.schema).parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
+    _written[result] = fs.claim(path)
+    return result
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the files of :func:`stored` steps that nothing reads any more."""
+    for df in steps:
+        fs.remove_owned(df.sparkSession, _written.pop(df))
 
 
 def let(value: Column, use) -> Column:

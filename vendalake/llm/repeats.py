@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendalake.llm.corpus import stored
+from vendalake.llm.corpus import discard, stored
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 #: Bytes of text that are hashed, or indexed, at once.
 HASHED, INDEXED = 1 << 20, 1 << 20
 #: An anchor with more contexts than this compares single strings instead of an index.
@@ -218,7 +218,9 @@ def _contexts(docs: DataFrame) -> DataFrame:
         _anchors(docs, placed=False).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         .filter("a < b").select("anchor"), "shared-anchors",
     )
-    return stored(_anchors(docs, placed=True).join(shared, "anchor"), "contexts")
+    contexts = stored(_anchors(docs, placed=True).join(shared, "anchor"), "contexts")
+    discard(shared)
+    return contexts
 
 
 def _texts_of(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -287,7 +289,9 @@ def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         single.join(least, "string").filter("least < first")
         .groupBy("anchor", "context").agg(F.collect_list("at").alias("starts"))
     )
-    return by_index.union(by_string)
+    marked = stored(by_index.union(by_string), "marked-contexts")
+    discard(texts)
+    return marked
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -297,7 +301,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         contexts.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "place")).alias("first"))
         .select("anchor", "context", "first.*"), "distinct-contexts",
     )
-    marked = stored(_marked(docs, distinct), "marked-contexts")
+    marked = _marked(docs, distinct)
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def union(starts: pd.Series) -> pd.Series:
