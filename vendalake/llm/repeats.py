@@ -23,7 +23,7 @@ from vendalake.llm.corpus import discard, stored
 LENGTH = 50
 GRAM = 20
 #: Bytes of text that are hashed, or indexed, at once.
-HASHED, INDEXED = 1 << 20, 1 << 20
+HASHED, INDEXED = 1 << 17, 1 << 20
 #: An anchor with more contexts than this compares single strings instead of an index.
 CONTEXTS = 20_000
 
@@ -31,7 +31,6 @@ _BASE = 0x9E3779B97F4A7C15
 _TABLE = np.array([int.from_bytes(hashlib.sha256(bytes([b])).digest()[:8], "little") | 1 for b in range(256)], np.uint64)
 
 
-
 def _powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, base, np.uint64))])
 
@@ -44,12 +43,12 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(_BASE, n, 1 << 64))
 
 
-def _gram_hashes(text: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every ``size``-byte substring, built up by doubling."""
-    part, width, whole, done = _TABLE[text], 1, None, 0
+def _gram_hashes(weights: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size``-byte substring from the weights of the bytes, built up by doubling."""
+    part, width, whole, done = weights, 1, None, 0
     while True:
         if size & width:
-            whole = part if whole is None else whole[:len(text) - done - width + 1] * _power(width) + part[done:]
+            whole = part if whole is None else whole[:len(weights) - done - width + 1] * _power(width) + part[done:]
             done += width
         if done == size:
             break
@@ -70,30 +69,61 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors_of(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Anchors of a text: hash, hash of the context, first start, and number of starts of strings that have it.
+def _pieces(texts: list[bytes], length: int):
+    """Lists of ``(text number, start, piece)`` that hold about :data:`HASHED` bytes together.
+
+    Every ``length``-byte string of the texts is in exactly one piece.
+    """
+    held, size = [], 0
+    for nth, text in enumerate(texts):
+        for at in range(0, max(len(text) - length + 1, 0), HASHED):
+            piece = text[at:at + HASHED + length - 1]
+            if held and size + len(piece) > HASHED:
+                yield held
+                held, size = [], 0
+            held.append((nth, at, piece))
+            size += len(piece)
+    if held:
+        yield held
+
+
+def anchors_of(texts: list[bytes], length: int = LENGTH, gram: int = GRAM, placed: bool = True) -> tuple[np.ndarray, ...]:
+    """Anchors of texts: text number, hash, hash of the context, first start, and number of starts of strings that have it.
 
     The starts are all starts of ``length``-byte strings, each once. Long runs, as in
-    periodic text, are cut, so that a context has a bounded length.
+    periodic text, are cut, so that a context has a bounded length. Without ``placed``
+    only the first two are found.
     """
     width = length - gram + 1
-    found = []
-    for at in range(0, max(len(text) - length + 1, 0), HASHED):
-        part = np.frombuffer(text, np.uint8, min(HASHED + length - 1, len(text) - at), at)
-        least = _least(_gram_hashes(part, gram), width)
-        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        count = np.diff(np.append(first, len(least)))
+    found = [tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64)[:5 if placed else 2])]
+    for held in _pieces(texts, length):
+        nth, at, pieces = zip(*held)
+        sizes = np.array([len(p) for p in pieces])
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        weights = _TABLE[np.frombuffer(b"".join(pieces), np.uint8)]
+        least = _least(_gram_hashes(weights, gram), width)
+        # A run of starts ends where the hash changes, and with the last string of its piece.
+        new = np.concatenate([[True], least[1:] != least[:-1], [True]])
+        new[begins] = new[ends - length + 1] = True
+        edges = np.flatnonzero(new)
+        first, count = edges[:-1], np.diff(edges)
+        piece = np.searchsorted(begins, first, "right") - 1
+        inside = first + length <= ends[piece]
+        first, count, piece = first[inside], count[inside], piece[inside]
+        if not placed:
+            found.append((np.array(nth)[piece], least[first]))
+            continue
         cuts = -(-count // width)
         if cuts.max() > 1:
-            nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-            count = np.minimum(np.repeat(count, cuts) - nth * width, width)
-            first = np.repeat(first, cuts) + nth * width
+            cut = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+            count = np.minimum(np.repeat(count, cuts) - cut * width, width)
+            first, piece = np.repeat(first, cuts) + cut * width, np.repeat(piece, cuts)
         # Sums of weighted bytes give the hash of any stretch, brought back to its own start.
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_TABLE[part] * _WEIGHT[:len(part)])])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weights * _WEIGHT[:len(weights)])])
         context = (sums[first + count + length - 1] - sums[first]) * _INVERSE[first]
-        found.append((least[first], context ^ (context >> np.uint64(32)), first + at, count))
-    if not found:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        start = first + (np.array(at) - begins)[piece]
+        found.append((np.array(nth)[piece], least[first], context ^ (context >> np.uint64(32)), start, count))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -200,11 +230,10 @@ def _anchors(docs: DataFrame, placed: bool) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows = [anchors_of(_bytes(t)) for t in part["text"]]
-                anchor, context, first, count = (np.concatenate(x) for x in zip(*rows))
-                ids = np.repeat(part["doc_id"].to_numpy(np.int64), [len(r[0]) for r in rows])
-                out = {"anchor": anchor.view(np.int64), "doc_id": ids}
+                nth, anchor, *where = anchors_of([_bytes(t) for t in part["text"]], placed=placed)
+                out = {"anchor": anchor.view(np.int64), "doc_id": part["doc_id"].to_numpy(np.int64)[nth]}
                 if placed:
+                    context, first, count = where
                     out |= {"context": context.view(np.int64), "place": first * 64 + count}
                 yield pd.DataFrame(out)
 
