@@ -205,17 +205,26 @@ def earlier(texts: list[bytes], holders: np.ndarray, length: int = LENGTH) -> li
     return marks
 
 
-def spans_of(starts: list[int], length: int = LENGTH) -> list[tuple[int, int]]:
-    """Union of the strings that begin at ``starts``."""
-    out: list[tuple[int, int]] = []
+def places_of(starts: list[int]) -> list[int]:
+    """Runs of consecutive starts, each as its first start times 64 plus their number (below 64)."""
+    out: list[int] = []
     for at in sorted(starts):
-        if out and at <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], at + length))
+        if out and at == (out[-1] >> 6) + (out[-1] & 63):
+            out[-1] += 1
         else:
-            out.append((at, at + length))
+            out.append(at * 64 + 1)
     return out
 
 
+def spans_of(places: np.ndarray, length: int = LENGTH) -> list[tuple[int, int]]:
+    """Union of the strings that begin at the starts in ``places`` (at least one)."""
+    places = np.sort(places)
+    start = places >> 6
+    end = np.maximum.accumulate(start + (places & 63) - 1 + length)
+    new = np.flatnonzero(start[1:] > end[:-1]) + 1
+    return list(zip(start[[0, *new]].tolist(), end[[*(new - 1), -1]].tolist()))
+
+
 def _bytes(text) -> bytes:
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
 
@@ -277,7 +286,7 @@ def _texts_of(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``anchor, context, starts``: the strings of a context that a smaller document has in another context."""
+    """``anchor, context, places``: the strings of a context that a smaller document has in another context."""
     several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("several")).filter("several > 1")
     texts = stored(_texts_of(docs, distinct.join(several, "anchor")), "context-texts")
 
@@ -288,7 +297,7 @@ def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         def flush(rows):
             every = pd.concat(rows, ignore_index=True)
             starts = earlier(every["bytes"].tolist(), every["first"].to_numpy(np.int64))
-            return every.assign(starts=starts)[["anchor", "context", "starts"]][[bool(s) for s in starts]]
+            return every.assign(places=[places_of(s) for s in starts])[["anchor", "context", "places"]][[bool(s) for s in starts]]
 
         for batch in batches:
             if not len(batch):
@@ -304,7 +313,7 @@ def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         if held:
             yield flush(held)
 
-    schema = "anchor long, context long, starts array<int>"
+    schema = "anchor long, context long, places array<long>"
     by_index = (
         texts.filter(F.col("several") <= CONTEXTS).drop("several")
         .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(indexed, schema)
@@ -316,7 +325,7 @@ def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     least = single.groupBy("string").agg(F.min("first").alias("least"))
     by_string = (
         single.join(least, "string").filter("least < first")
-        .groupBy("anchor", "context").agg(F.collect_list("at").alias("starts"))
+        .groupBy("anchor", "context").agg(F.collect_list(F.col("at").cast("long") * 64 + 1).alias("places"))
     )
     marked = stored(by_index.union(by_string), "marked-contexts")
     discard(texts)
@@ -333,17 +342,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marked = _marked(docs, distinct)
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
-    def union(starts: pd.Series) -> pd.Series:
-        found = (spans_of([int(s) for part in parts for s in part]) for parts in starts)
+    def union(places: pd.Series) -> pd.Series:
+        found = (spans_of(np.concatenate(parts)) for parts in places)
         return pd.Series([[{"start": a, "end": b} for a, b in spans] for spans in found], dtype=object)
 
     known = distinct.select("anchor", "context", F.col("doc_id").alias("first")).join(marked, ["anchor", "context"], "left")
-    at, count = F.shiftright("place", 6).cast("int"), F.col("place").bitwiseAND(63).cast("int")
-    starts = F.when(F.col("doc_id") > F.col("first"), F.sequence(F.lit(0), count - 1)).otherwise(F.col("starts"))
-    placed = contexts.join(known, ["anchor", "context"]).select("doc_id", F.transform(starts, lambda s: s + at).alias("starts"))
+    # A context that a smaller document holds goes whole: its own place says so in one number.
+    begin = F.shiftright("place", 6) * 64
+    places = F.when(F.col("doc_id") > F.col("first"), F.array("place")).otherwise(F.transform("places", lambda p: p + begin))
+    placed = contexts.join(known, ["anchor", "context"]).select("doc_id", places.alias("places"))
     return (
-        placed.filter("size(starts) > 0").groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-        .select("doc_id", union("starts").alias("spans"))
+        placed.filter("size(places) > 0").groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+        .select("doc_id", union("places").alias("spans"))
     )
 
 
