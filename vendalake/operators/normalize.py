@@ -625,8 +625,8 @@ def _truthy_sql(name: str) -> str:
 _STAGE_CACHE: dict[tuple, list[list[Column]]] = {}
 
 
-def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> list[list[Column]]:
-    """The column lists of the assessment stages (built once per session and credentials).
+def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: tuple[str, ...]) -> list[list[Column]]:
+    """The column lists of the assessment stages for deliveries of ``platforms`` (built once per session and credentials).
 
     Building these expressions takes thousands of calls into the JVM, so they
     are reused by every assessment of the session (streaming micro-batches
@@ -647,13 +647,13 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> l
             F.coalesce(data_truthy & ~data_k.startswith("OBJECT"), F.lit(False)),
         ).alias("cakto_data_bad"),
     ]
-    names = [name for specs in NODES.values() for name, _, _ in specs]
+    names = [name for p in platforms for name, _, _ in NODES[p]]
     # Build the dialect expressions first: they record which nodes need a type
     # or a truthiness column, so the stages below compute only those.
     N.__init__()
-    fields = {p: fn(wide, thousands) for p, fn in DIALECTS.items()}
-    version = _hubla_version()
-    secret_ok = _secret_ok(creds)
+    fields = {p: DIALECTS[p](wide, thousands) for p in platforms}
+    version = _hubla_version() if "hubla" in platforms else F.lit(None).cast("string")
+    secret_ok = _secret_ok(creds) if "cakto" in platforms else F.lit(None).cast("boolean")
     # The three node stages are SQL text: one call into the JVM per stage
     # instead of several per column.
     node_sql = []
@@ -666,8 +666,8 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> l
         nested = f"try_variant_get(v, \"{J.path_of('data', *keys)}\", '{target}')"
         return f"CASE WHEN under_data THEN {nested} ELSE {direct} END"
 
-    for plat, specs in NODES.items():
-        for name, root, keys in specs:
+    for plat in platforms:
+        for name, root, keys in NODES[plat]:
             is_obj = f"{get(root, keys, 'struct<>')} IS NOT NULL"
             if name in N.need_obj:
                 node_sql.append(f"coalesce(platform = '{plat}' AND {is_obj}, false) AS `{name}__o`")
@@ -693,7 +693,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> l
 
     def routed(field: str) -> Column:
         out = None
-        for p in PLATFORMS:
+        for p in platforms:
             expr = fields[p].get(field)
             if expr is None:
                 continue
@@ -743,7 +743,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool = False) -> l
 
 
 def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bool = False,
-           thousands: bool = False) -> DataFrame:
+           thousands: bool = False, platform: str | None = None) -> DataFrame:
     """Every delivery with its verdicts, first reject reason and canonical fields.
 
     Narrow stages only: parse, extract nodes, type them, decide. Input rows
@@ -756,6 +756,8 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
     ``wide`` adds the extra payload fields of the wide records (phone, offer,
     campaign, payment times, ...), which the canonical table does not keep.
 
+    ``platform`` keeps the deliveries of one platform and reads its fields only.
+
     With ``materialize`` (the default) the result is persisted (memory, then
     disk). Accepted events and rejects are both read from it, so each body is
     parsed once; it also keeps the optimizer from inlining the wide field
@@ -765,11 +767,14 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
     """
     spark = dl.sparkSession
     ensure_job_settings(spark)
+    platforms = (platform,) if platform else tuple(PLATFORMS)
     key = (
-        spark.sparkContext.applicationId, wide, thousands, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
+        spark.sparkContext.applicationId, wide, thousands, platforms, creds.url_token, creds.payload_secret, tuple(sorted(creds.signing.items())),
     )
     if key not in _STAGE_CACHE:
-        _STAGE_CACHE[key] = _stage_columns(creds, wide, thousands)
+        _STAGE_CACHE[key] = _stage_columns(creds, wide, thousands, platforms)
+    if platform:
+        dl = dl.filter(F.col("platform") == platform)
     out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
     for cols in _STAGE_CACHE[key]:
         out = out.selectExpr(*cols) if isinstance(cols, SqlStage) else out.select(*cols)

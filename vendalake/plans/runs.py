@@ -13,6 +13,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendalake.operators import dashboard as D
 from vendalake.operators import normalize as NZ
@@ -260,14 +261,16 @@ def flatten_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Ingest ------------------------------------------------------------------------------
 
-def _landed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, NZ.Credentials]:
-    landed = distinct_deliveries(tables.deliveries_raw(spark, tables_dir))
-    return landed, NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+def _landed(spark: SparkSession, tables_dir: str, platform: str | None = None) -> tuple[DataFrame, NZ.Credentials]:
+    landed = tables.deliveries_raw(spark, tables_dir)
+    if platform:  # before the copies are removed, so that the scan skips other platforms
+        landed = landed.filter(F.col("platform") == platform)
+    return distinct_deliveries(landed), NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
 
 
-def _assessed(spark: SparkSession, tables_dir: str, wide: bool = False) -> DataFrame:
-    landed, creds = _landed(spark, tables_dir)
-    return NZ.assess(landed, creds, wide=wide)
+def _assessed(spark: SparkSession, tables_dir: str, wide: bool = False, platform: str | None = None) -> DataFrame:
+    landed, creds = _landed(spark, tables_dir, platform)
+    return NZ.assess(landed, creds, wide=wide, platform=platform)
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,23 +296,23 @@ def normalize_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_kirvano(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.dialect_rows(_assessed(spark, tables_dir), "kirvano", NZ.KIRVANO_COLUMNS)
+    return NZ.dialect_rows(_assessed(spark, tables_dir, platform="kirvano"), "kirvano", NZ.KIRVANO_COLUMNS)
 
 
 def normalize_hubla_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.dialect_rows(_assessed(spark, tables_dir), "hubla", NZ.HUBLA_V1_COLUMNS, "v1")
+    return NZ.dialect_rows(_assessed(spark, tables_dir, platform="hubla"), "hubla", NZ.HUBLA_V1_COLUMNS, "v1")
 
 
 def normalize_hubla_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.dialect_rows(_assessed(spark, tables_dir), "hubla", NZ.HUBLA_V2_COLUMNS, "v2")
+    return NZ.dialect_rows(_assessed(spark, tables_dir, platform="hubla"), "hubla", NZ.HUBLA_V2_COLUMNS, "v2")
 
 
 def normalize_braip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.dialect_rows(_assessed(spark, tables_dir), "braip", NZ.BRAIP_COLUMNS)
+    return NZ.dialect_rows(_assessed(spark, tables_dir, platform="braip"), "braip", NZ.BRAIP_COLUMNS)
 
 
 def normalize_cakto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return NZ.dialect_rows(_assessed(spark, tables_dir), "cakto", NZ.CAKTO_COLUMNS)
+    return NZ.dialect_rows(_assessed(spark, tables_dir, platform="cakto"), "cakto", NZ.CAKTO_COLUMNS)
 
 
 def conform_events(spark: SparkSession, tables_dir: str) -> DataFrame:
