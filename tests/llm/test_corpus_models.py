@@ -108,6 +108,17 @@ def test_cells_find_nearly_all_links(spark, monkeypatch):
     assert 0.97 * true <= found <= true
 
 
+def test_no_link_is_lost_between_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 2)
+    unit = np.random.default_rng(6).normal(size=(400, 3))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(unit)], "vec_id long, embedding array<double>")
+    want = dict(enumerate(((unit @ unit.T >= 0.95).sum(1) - 1).tolist()))
+    for block in (4096, 16):
+        monkeypatch.setattr(vectors, "BLOCK", block)
+        assert {r.vec_id: r.n_links for r in vectors.near_duplicates(df).collect()} == want
+
+
 def page(body, extra=""):
     return (f"<!DOCTYPE html><html><head><title>T</title><script>var p='</p>';</script></head><body>"
             f"<nav><ul><li><a href=/>Home</a><li>More</ul></nav>{extra}{body}"

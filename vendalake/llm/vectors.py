@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,12 +13,13 @@ from vendalake.operators.components import connected_components
 
 #: Distinct vectors, those with the smallest hash, on which the centroids are fitted.
 TRAINING_ROWS = 20_000
-#: Vectors that a cell should hold, and the most centroids there are, which bounds their table.
-CELL_ROWS, MOST_CELLS = 400, 4096
-#: Nearest cells that each vector is put in: neighbours on both sides of a border meet.
-CELLS_EACH = 4
+#: Vectors that a cell should hold. Beyond so many cells their number grows with the root of the
+#: table: vectors without clusters lie near most borders and are copied to most cells.
+CELL_ROWS, FULL_CELLS = 2048, 16
 #: Vectors on one side of a cosine product. Larger cells are compared part by part.
-BLOCK = 4096
+BLOCK = 8192
+#: Allowance for rounding when a vector's distance from a border is measured.
+ROUNDING = 1e-6
 
 
 def unit(vectors) -> np.ndarray:
@@ -37,6 +40,26 @@ def centroids(rows: np.ndarray, cells: int, rounds: int = 12, seed: int = 1) ->
     return centres
 
 
+def cell_count(total: int) -> int:
+    cells = max(1, total // CELL_ROWS)
+    return cells if cells <= FULL_CELLS else math.isqrt(FULL_CELLS * cells)
+
+
+def reached(rows: np.ndarray, centres: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Home cell of each unit vector, and the later cells that can be home to a vector similar to it.
+
+    A vector at home in cell j lies on j's side of the plane between j's centroid and any
+    other. One at distance d beyond that plane has a cosine of at most sqrt(1 - d * d) with it.
+    """
+    near = rows @ centres.T
+    home = near.argmax(1)
+    square = (centres * centres).sum(1)
+    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 0))
+    reach = math.sqrt(max(0.0, 1 - max(similarity, 0.0) ** 2))
+    beyond = near[np.arange(len(rows)), home][:, None] - near
+    return home, (beyond <= reach * apart[home] + ROUNDING) & (np.arange(len(centres)) > home[:, None])
+
+
 def spanning(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest row linked to each row, directly or through others."""
     root = np.arange(size)
@@ -54,10 +77,11 @@ def spanning(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     """Link vectors whose cosine reaches ``similarity`` and group them.
 
-    Equal vectors are joined first. The others go to the cells of their nearest
-    centroids; cosines are computed in blocks within a cell, in double precision, and
-    a pair counts in the first cell it shares. A block returns the number of links of
-    each vector and one link into its group, never the pairs.
+    Equal vectors are joined first. Each of the others is at home in the cell of its nearest
+    centroid and a guest in every later cell that can hold a vector similar to it, so no link
+    is lost. Cosines are computed in blocks within a cell, in double precision, between those
+    at home and all others; each pair meets once. A block returns the number of links of each
+    vector and one link into its group, never the pairs.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (smallest id reachable) and ``kept``.
     Vectors that are null, empty, zero or not finite, and rows without an id, have no
@@ -76,32 +100,37 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     total = distinct.count()
     if total:
         sample = distinct.orderBy(F.xxhash64("embedding"), "first").limit(TRAINING_ROWS).select("embedding").toPandas()
-        centres = centroids(unit(sample["embedding"]), min(MOST_CELLS, max(1, total // CELL_ROWS)))
+        centres = centroids(unit(sample["embedding"]), cell_count(total))
     else:
         centres = np.zeros((1, 1))
 
     def placed(batches):
-        each = min(CELLS_EACH, len(centres))
         for batch in batches:
             if len(batch):
-                near = np.sort(np.argpartition(-(unit(batch["embedding"]) @ centres.T), each - 1, axis=1)[:, :each], axis=1)
-                yield batch.assign(cells=list(near.astype(np.int32)))
-
-    schema = "embedding array<double>, first long, copies long, cells array<int>"
-    cells = distinct.mapInPandas(placed, schema).withColumn("cell", F.explode("cells"))
-    # One row per cell, and their number is bounded.
-    parts = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+                home, later = reached(unit(batch["embedding"]), centres, similarity)
+                yield batch.assign(home=home.astype(np.int32), later=[np.flatnonzero(x).astype(np.int32) for x in later])
+
+    schema = "embedding array<double>, first long, copies long, home int, later array<int>"
+    cells = distinct.mapInPandas(placed, schema).select(
+        "embedding", "first", "copies", "home", F.explode(F.concat(F.array("home"), "later")).alias("cell")
+    ).withColumn("guest", F.col("cell") != F.col("home"))
+    # One row per cell, and their number is bounded. Parts of guests are numbered after those at home.
+    parts = cells.groupBy("cell").agg(
+        F.ceil(F.count_if(~F.col("guest")) / BLOCK).cast("int").alias("homes"),
+        F.ceil(F.count_if("guest") / BLOCK).cast("int").alias("guests"),
+    )
+    mark = F.xxhash64("first")
     sides = (
-        cells.join(F.broadcast(parts), "cell")
-        .withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        cells.join(F.broadcast(parts), "cell").filter("homes > 0")
+        .withColumn("part", F.when(F.col("guest"), F.col("homes") + F.pmod(mark, "guests")).otherwise(F.pmod(mark, "homes")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("homes") + F.when(F.col("guest"), 0).otherwise(F.col("guests")) - 1)))
         .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     )
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
-        cell, low, high = group["cell"].iloc[0], group["low"].iloc[0], group["high"].iloc[0]
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
         group = group.sort_values("first", ignore_index=True)
-        rows, own = unit(group["embedding"]), np.stack(group["cells"])
+        rows = unit(group["embedding"])
         part, links = group["part"].to_numpy(), np.zeros(len(group), np.int64)
         copies, ends = group["copies"].to_numpy(), []
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
@@ -112,8 +141,6 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
             a, b = a[keep], b[keep]
             for part_at in range(0, len(a), 1 << 18):
                 x, y = a[part_at:part_at + (1 << 18)], b[part_at:part_at + (1 << 18)]
-                both = np.where((own[x][:, :, None] == own[y][:, None, :]).any(2), own[x], MOST_CELLS).min(1) == cell
-                x, y = x[both], y[both]
                 np.add.at(links, x, copies[y])
                 np.add.at(links, y, copies[x])
                 root = spanning(len(group), x, y)
@@ -123,7 +150,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
         out = pd.DataFrame({"first": first, "links": links, "head": first[root]})
         return out[(out["links"] > 0) | (out["head"] != out["first"])]
 
-    found = sides.drop("parts", "other").groupBy("cell", "low", "high").applyInPandas(
+    found = sides.select("embedding", "first", "copies", "part", "cell", "low", "high").groupBy("cell", "low", "high").applyInPandas(
         compared, "first long, links long, head long"
     ).checkpoint()
     groups = connected_components(found, "first", "head").withColumnRenamed("node", "first")
