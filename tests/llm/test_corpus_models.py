@@ -141,6 +141,16 @@ def test_page_texts(spark):
     assert "(<div.ad> # </>)?" in wrapper and "(<aside> # </>)?" in wrapper
 
 
+def page_contents(spark, bodies, url="https://one.example/{}"):
+    rows = [(i, url and url.format(i), f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    return [r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).sort("page_id").collect()]
+
+
+def test_pages_without_the_mark_of_their_host_keep_their_text(spark):
+    bodies = ["<article><p>new post</p></article><p>by me</p>", "<div class=post><p>old post</p></div>"]
+    assert page_contents(spark, bodies) == page_contents(spark, bodies, None) == ["new post", "old post"]
+
+
 def test_pieces_match_the_library_and_decode(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")

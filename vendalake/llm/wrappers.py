@@ -3,8 +3,9 @@
 A page is read as a stream of tags and text. The streams of a host are aligned one
 after the other into a wrapper, an expression without alternatives: what only some
 pages have becomes optional, neighbours of the same kind become a repeated group,
-and text becomes a slot. Every page text falls into a slot of its host's wrapper,
-and the slots that hold the article are decided once per host.
+and text becomes a slot. Every page text falls into a slot of its host's wrapper.
+Which slots hold the article is decided per host, once for pages that mark their
+article and once for those that do not.
 """
 
 from __future__ import annotations
@@ -103,10 +104,10 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
 
 
 def page_form(parts: list[tuple[str, str, int]]) -> list:
-    """A page's blocks as nested ``[label, optional, repeated, characters, linked, children]``, repeats joined."""
-    root = ["", 0, 0, 0, 0, []]
+    """A page's blocks as nested ``[label, optional, repeated, children]``, repeats joined."""
+    root = ["", 0, 0, []]
     trail: list[tuple[str, list]] = []
-    for path, text, linked in parts:
+    for path, _, _ in parts:
         names = [*path.split("/"), "#"]
         same = 0
         while same < min(len(trail), len(names) - 1) and trail[same][0] == names[same]:
@@ -114,18 +115,17 @@ def page_form(parts: list[tuple[str, str, int]]) -> list:
         del trail[same:]
         at = trail[-1][1] if trail else root
         for name in names[same:]:
-            node = [name, 0, 0, 0, 0, []]
-            at[5].append(node)
+            node = [name, 0, 0, []]
+            at[3].append(node)
             trail.append((name, node))
             at = node
-        at[3], at[4] = len(text), linked
         trail.pop()
     return repeated(root)
 
 
 def merged(a: list, b: list, again: bool = False) -> list:
     """Two occurrences of one element as one; ``again`` if they stand in the same page."""
-    return [a[0], a[1] | b[1], a[2] | b[2] | again, a[3] + b[3], a[4] + b[4], aligned(a[5], b[5])]
+    return [a[0], a[1] | b[1], a[2] | b[2] | again, aligned(a[3], b[3])]
 
 
 def aligned(xs: list, ys: list) -> list:
@@ -157,51 +157,66 @@ def joined(nodes: list) -> list:
 
 
 def repeated(node: list) -> list:
-    return [*node[:5], joined([repeated(c) for c in node[5]])]
+    return [*node[:3], joined([repeated(c) for c in node[3]])]
 
 
 def expression(node: list) -> str:
     """A wrapper as text: ``( )?`` is optional, ``( )+`` repeated, ``#`` a text slot."""
-    inner = " ".join(expression(c) for c in node[5])
-    out = f"<{node[0]}> {inner} </>" if node[5] and node[0] else node[0] or inner
+    inner = " ".join(expression(c) for c in node[3])
+    out = f"<{node[0]}> {inner} </>" if node[3] and node[0] else node[0] or inner
     sign = "*" if node[1] and node[2] else "?" if node[1] else "+" if node[2] else ""
     return f"({out}){sign}" if sign else out
 
 
-def article_slots(wrapper: list) -> list[str]:
-    """Paths of the slots that hold the article.
+def marked(path: tuple[str, ...]) -> bool:
+    return any(set(name.split(".")) & {"article", "main"} for name in path)
+
+
+def beside(path: tuple[str, ...]) -> bool:
+    """Whether an element for menus, notices, forms and the like, or a page header, is on the path."""
+    for i, name in enumerate(path):
+        tag, *words = name.split(".")
+        if tag in ASIDE_TAGS or tag not in ("html", "body", "article", "main") and ASIDE_WORDS & set(words):
+            return True
+        if tag == "header" and not marked(path[:i]):
+            return True
+    return False
+
+
+def page_slots(parts: list[tuple[str, str, int]]) -> dict[str, list]:
+    """``[characters, linked]`` of every slot of a page, by path."""
+    slots: dict[str, list] = {}
+    for path, text, linked in parts:
+        seen = slots.setdefault(path, [0, 0])
+        seen[0] += len(text)
+        seen[1] += linked
+    return slots
+
+
+def add_slots(slots: dict[str, list], more: dict[str, list]) -> dict[str, list]:
+    """``slots`` with those of other pages added."""
+    for path, new in more.items():
+        old = slots.get(path)
+        slots[path] = [old[0] + new[0], old[1] + new[1]] if old else new
+    return slots
+
 
-    Slots inside elements for menus, notices, forms and the like are out, page
-    headers too. If the host marks its articles, only slots inside count; otherwise
-    those that are not mostly links.
+def article_slots(slots: dict[str, list]) -> list[list[str]]:
+    """Paths that hold the article: those inside marked articles, and the others that are not mostly links.
+
+    The second are for pages that have no text in the first.
     """
-    slots: dict[tuple[str, ...], list[int]] = {}
-
-    def walk(node: list, path: tuple[str, ...]) -> None:
-        for child in node[5]:
-            if child[0] == "#":
-                seen = slots.setdefault(path, [0, 0])
-                seen[0] += child[3]
-                seen[1] += child[4]
-            else:
-                walk(child, (*path, child[0]))
-
-    def main(path: tuple[str, ...]) -> bool:
-        return any(set(name.split(".")) & {"article", "main"} for name in path)
-
-    def beside(path: tuple[str, ...]) -> bool:
-        for i, name in enumerate(path):
-            tag, *words = name.split(".")
-            if tag in ASIDE_TAGS or tag not in ("html", "body", "article", "main") and ASIDE_WORDS & set(words):
-                return True
-            if tag == "header" and not main(path[:i]):
-                return True
-        return False
-
-    walk(wrapper, ())
-    left = {p: n for p, n in slots.items() if not beside(p)}
-    inside = [p for p in left if main(p)]
-    return ["/".join(p) for p in inside or [p for p, (n, linked) in left.items() if 2 * linked <= n]]
+    left = [(p, n) for p, n in sorted(slots.items()) if not beside(tuple(p.split("/")))]
+    inside = [p for p, _ in left if marked(tuple(p.split("/")))]
+    return [inside, [p for p, n in left if p not in {*inside} and 2 * n[1] <= n[0]]]
+
+
+def article_text(parts: list[tuple[str, str, int]], choices: list) -> str:
+    """Text of a page in the first choice of slots that holds any."""
+    for slots in choices:
+        if found := [text for path, text, _ in parts if path in slots]:
+            return "\n\n".join(found)
+    return ""
 
 
 def host(url):
@@ -209,7 +224,7 @@ def host(url):
 
 
 def infer(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (its expression) and ``slots`` (paths that hold the article), from all pages.
+    """``host``, ``wrapper`` (its expression) and ``slots`` (JSON of :func:`article_slots`), from all pages.
 
     Pages of a host that have the same form are joined before the shuffle and again
     after it, so a host with many pages aligns only its distinct forms, in parts.
@@ -219,23 +234,24 @@ def infer(pages: DataFrame) -> DataFrame:
         for batch in batches:
             seen: dict = {}
             for name, html in zip(batch["host"], batch["html"]):
-                form = page_form(blocks(html or ""))
+                parts = blocks(html or "")
+                form, slots = page_form(parts), page_slots(parts)
                 key = (name, expression(form))
-                seen[key] = merged(seen[key], form) if key in seen else form
+                seen[key] = [merged(seen[key][0], form), add_slots(seen[key][1], slots)] if key in seen else [form, slots]
             yield pd.DataFrame(
                 [(h, hash_part(e), e, json.dumps(f)) for (h, e), f in seen.items()],
                 columns=["host", "part", "expression", "form"],
             )
 
     def folded(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = None
+        wrapper, slots = None, {}
         for form in group.sort_values(["expression", "form"])["form"]:
-            form = json.loads(form)
-            wrapper = merged(wrapper, form) if wrapper else form
-        return pd.DataFrame([(group["host"].iloc[0], expression(wrapper), json.dumps(wrapper), article_slots(wrapper))],
-                            columns=["host", "expression", "form", "slots"])
+            form, more = json.loads(form)
+            wrapper, slots = merged(wrapper, form) if wrapper else form, add_slots(slots, more)
+        row = (group["host"].iloc[0], expression(wrapper), json.dumps([wrapper, slots]), json.dumps(article_slots(slots)))
+        return pd.DataFrame([row], columns=["host", "expression", "form", "slots"])
 
-    schema = "host string, expression string, form string, slots array<string>"
+    schema = "host string, expression string, form string, slots string"
     each = pages.select(host("url").alias("host"), "html").mapInPandas(forms, "host string, part int, expression string, form string")
     parts = each.groupBy("host", "part").applyInPandas(folded, schema)
     return parts.groupBy("host").applyInPandas(folded, schema).select("host", F.col("expression").alias("wrapper"), "slots")
@@ -254,8 +270,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def article(html: pd.Series, slots: pd.Series) -> pd.Series:
-        kept = ({*s} if s is not None else set() for s in slots)
-        return pd.Series(["\n\n".join(t for p, t, _ in blocks(h or "") if p in k) for h, k in zip(html, kept)], dtype=object)
+        known = {s: [dict.fromkeys(c) for c in json.loads(s)] for s in slots.dropna().unique()}
+        return pd.Series([article_text(blocks(h or ""), known.get(s, [])) for h, s in zip(html, slots)], dtype=object)
 
     known = infer(pages).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
     read = pages.select("page_id", "url", "html", host("url").alias("_host"))
