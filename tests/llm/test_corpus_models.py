@@ -151,6 +151,13 @@ def test_pages_without_the_mark_of_their_host_keep_their_text(spark):
     assert page_contents(spark, bodies) == page_contents(spark, bodies, None) == ["new post", "old post"]
 
 
+def test_elements_around_the_article_are_not_aside(spark):
+    ads = "<div class=widget>Buy</div><nav>Home and more</nav>"
+    bodies = [f"<div class='content has-sidebar'>{ads}<article><p>story {i} is told</p></article></div>" for i in range(2)]
+    bodies += [f"<form action=/>{ads}<div><p>letter {i} is here</p></div></form>" for i in range(2)]
+    assert page_contents(spark, bodies) == ["story 0 is told", "story 1 is told", "letter 0 is here", "letter 1 is here"]
+
+
 def test_pieces_match_the_library_and_decode(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")

@@ -172,10 +172,15 @@ def marked(path: tuple[str, ...]) -> bool:
     return any(set(name.split(".")) & {"article", "main"} for name in path)
 
 
-def beside(path: tuple[str, ...]) -> bool:
-    """Whether an element for menus, notices, forms and the like, or a page header, is on the path."""
+def beside(path: tuple[str, ...], around: frozenset = frozenset()) -> bool:
+    """Whether an element for menus, notices, forms and the like, or a page header, is on the path.
+
+    Elements in ``around`` do not count, given as paths.
+    """
     for i, name in enumerate(path):
         tag, *words = name.split(".")
+        if path[:i + 1] in around:
+            continue
         if tag in ASIDE_TAGS or tag not in ("html", "body", "article", "main") and ASIDE_WORDS & set(words):
             return True
         if tag == "header" and not marked(path[:i]):
@@ -183,13 +188,40 @@ def beside(path: tuple[str, ...]) -> bool:
     return False
 
 
+def surrounding(slots: dict[str, list]) -> frozenset:
+    """Forms and elements named like an aside that are around the article of a page.
+
+    They hold most of its unlinked text, or more text in marked articles than there is outside of all asides.
+    """
+    total = outside = 0
+    held: dict[tuple[str, ...], list[int]] = {}
+    for path, (n, linked, *_) in slots.items():
+        names = tuple(path.split("/"))
+        own = n - linked
+        if not beside(names):
+            outside += own
+        elif any(name.split(".")[0] in ASIDE_TAGS - {"form"} for name in names):
+            continue
+        else:
+            for i, name in enumerate(names):
+                if beside((name,)) and name.split(".")[0] != "header":
+                    seen = held.setdefault(names[:i + 1], [0, 0])
+                    seen[0] += own
+                    seen[1] += own * marked(names[i:])
+        total += own
+    return frozenset(p for p, (own, inside) in held.items() if 2 * own > total or inside > outside)
+
+
 def page_slots(parts: list[tuple[str, str, int]]) -> dict[str, list]:
-    """``[characters, linked]`` of every slot of a page, by path."""
+    """``[characters, linked, aside]`` of every slot of a page, by path; ``aside`` is 1 or -1."""
     slots: dict[str, list] = {}
     for path, text, linked in parts:
         seen = slots.setdefault(path, [0, 0])
         seen[0] += len(text)
         seen[1] += linked
+    around = surrounding(slots)
+    for path, seen in slots.items():
+        seen.append(1 if beside(tuple(path.split("/")), around) else -1)
     return slots
 
 
@@ -197,16 +229,16 @@ def add_slots(slots: dict[str, list], more: dict[str, list]) -> dict[str, list]:
     """``slots`` with those of other pages added."""
     for path, new in more.items():
         old = slots.get(path)
-        slots[path] = [old[0] + new[0], old[1] + new[1]] if old else new
+        slots[path] = [old[0] + new[0], old[1] + new[1], old[2] + new[2]] if old else new
     return slots
 
 
 def article_slots(slots: dict[str, list]) -> list[list[str]]:
     """Paths that hold the article: those inside marked articles, and the others that are not mostly links.
 
-    The second are for pages that have no text in the first.
+    The second are for pages that have no text in the first. Slots that are aside on most pages are in neither.
     """
-    left = [(p, n) for p, n in sorted(slots.items()) if not beside(tuple(p.split("/")))]
+    left = [(p, n) for p, n in sorted(slots.items()) if n[2] < 0]
     inside = [p for p, _ in left if marked(tuple(p.split("/")))]
     return [inside, [p for p, n in left if p not in {*inside} and 2 * n[1] <= n[0]]]
 
