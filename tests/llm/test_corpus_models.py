@@ -158,6 +158,13 @@ def test_elements_around_the_article_are_not_aside(spark):
     assert page_contents(spark, bodies) == ["story 0 is told", "story 1 is told", "letter 0 is here", "letter 1 is here"]
 
 
+def test_text_of_the_template_is_left_out(spark):
+    bodies = [f"<div>We ship to all towns</div><p>Read the rules</p><p>story {i}</p><p>end {i}</p>" for i in range(3)]
+    assert page_contents(spark, bodies) == [f"story {i}\n\nend {i}" for i in range(3)]
+    copies = ["<p>the same story</p><div class=ad>one</div>", "<p>the same story</p><div class=ad>two</div>"]
+    assert page_contents(spark, copies) == ["the same story"] * 2
+
+
 def test_pieces_match_the_library_and_decode(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")

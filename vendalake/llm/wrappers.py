@@ -5,11 +5,13 @@ after the other into a wrapper, an expression without alternatives: what only so
 pages have becomes optional, neighbours of the same kind become a repeated group,
 and text becomes a slot. Every page text falls into a slot of its host's wrapper.
 Which slots hold the article is decided per host, once for pages that mark their
-article and once for those that do not.
+article and once for those that do not. Text that a slot has on all pages belongs
+to the template and is left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as markup
 import json
 import re
@@ -212,43 +214,58 @@ def surrounding(slots: dict[str, list]) -> frozenset:
     return frozenset(p for p, (own, inside) in held.items() if 2 * own > total or inside > outside)
 
 
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def page_slots(parts: list[tuple[str, str, int]]) -> dict[str, list]:
-    """``[characters, linked, aside]`` of every slot of a page, by path; ``aside`` is 1 or -1."""
+    """``[characters, linked, aside, texts, pages]`` of every slot of a page, by path.
+
+    ``aside`` is 1 or -1, ``texts`` has the digests of the slot's texts and ``pages`` that of the page's text.
+    """
     slots: dict[str, list] = {}
     for path, text, linked in parts:
         seen = slots.setdefault(path, [0, 0])
         seen[0] += len(text)
         seen[1] += linked
     around = surrounding(slots)
+    page = digest("\n".join(text for _, text, _ in parts))
     for path, seen in slots.items():
-        seen.append(1 if beside(tuple(path.split("/")), around) else -1)
+        seen += [1 if beside(tuple(path.split("/")), around) else -1, [], [page]]
+    for path, text, _ in parts:
+        slots[path][3].append(digest(text))
     return slots
 
 
 def add_slots(slots: dict[str, list], more: dict[str, list]) -> dict[str, list]:
-    """``slots`` with those of other pages added."""
+    """``slots`` with those of other pages added: texts that all pages have stay, and two different pages."""
     for path, new in more.items():
-        old = slots.get(path)
-        slots[path] = [old[0] + new[0], old[1] + new[1], old[2] + new[2]] if old else new
+        if old := slots.get(path):
+            texts, pages = sorted({*old[3]} & {*new[3]}), sorted({*old[4], *new[4]})[:2]
+            new = [old[0] + new[0], old[1] + new[1], old[2] + new[2], texts, pages]
+        slots[path] = new
     return slots
 
 
-def article_slots(slots: dict[str, list]) -> list[list[str]]:
-    """Paths that hold the article: those inside marked articles, and the others that are not mostly links.
+def article_slots(slots: dict[str, list]) -> list[dict[str, list[str]]]:
+    """Paths, each with the digests of its template texts, that hold the article: those inside marked articles, and the others that are not mostly links.
 
     The second are for pages that have no text in the first. Slots that are aside on most pages are in neither.
     """
     left = [(p, n) for p, n in sorted(slots.items()) if n[2] < 0]
     inside = [p for p, _ in left if marked(tuple(p.split("/")))]
-    return [inside, [p for p, n in left if p not in {*inside} and 2 * n[1] <= n[0]]]
+    others = [p for p, n in left if p not in {*inside} and 2 * n[1] <= n[0]]
+    return [{p: slots[p][3] if len(slots[p][4]) > 1 else [] for p in paths} for paths in (inside, others)]
 
 
 def article_text(parts: list[tuple[str, str, int]], choices: list) -> str:
-    """Text of a page in the first choice of slots that holds any."""
-    for slots in choices:
-        if found := [text for path, text, _ in parts if path in slots]:
-            return "\n\n".join(found)
-    return ""
+    """Text of a page in the first choice of slots that holds any besides the template's.
+
+    A page without such text, like one of several copies of an article, keeps what the template has too.
+    """
+    held = [[(text, slots[path]) for path, text, _ in parts if path in slots] for slots in choices]
+    own = [[text for text, fixed in found if not fixed or digest(text) not in fixed] for found in held]
+    return "\n\n".join(next(filter(None, [*own, *([text for text, _ in found] for found in held)]), []))
 
 
 def host(url):
@@ -302,7 +319,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     @F.pandas_udf("string")
     def article(html: pd.Series, slots: pd.Series) -> pd.Series:
-        known = {s: [dict.fromkeys(c) for c in json.loads(s)] for s in slots.dropna().unique()}
+        known = {s: json.loads(s) for s in slots.dropna().unique()}
         return pd.Series([article_text(blocks(h or ""), known.get(s, [])) for h, s in zip(html, slots)], dtype=object)
 
     known = infer(pages).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
