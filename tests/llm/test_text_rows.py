@@ -63,7 +63,14 @@ def test_fingerprints_and_groups(spark):
     assert got == want
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None} | set(smallest.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = "a text given again and again", "another text without an id", "a third text without any id"
+    rows = [(4, one), (4, one), (None, one), (9, one), (None, two), (None, two), (None, three)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(4, one), (None, two), (None, three)]))
 
 
 def plain_secrets(text):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -92,6 +93,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, distance)
-    return without(docs, groups.filter("doc_id > component_id"))
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
+
+    Rows without an id come after all others: each text among them counts as a document of its own.
+    """
+    key = F.col("doc_id")
+    if not docs.filter("doc_id IS NULL").isEmpty():
+        wide = "decimal(20,0)"
+        key = F.coalesce(key.cast(wide), (F.xxhash64("text").cast(wide) + F.lit(Decimal(1 << 64))).cast(wide))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle, distance)
+    left = without(keyed, groups.filter("doc_id > component_id").withColumnRenamed("doc_id", "_key"), "_key")
+    return left.dropDuplicates(["_key"]).select(docs.columns)
