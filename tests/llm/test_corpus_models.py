@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from vendalake.llm import pieces, quality, repeats, toxicity, vectors, wrappers
+from vendalake.llm import pieces, quality, queries, repeats, toxicity, vectors, wrappers
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 INSULTS = ["grumbok", "snarfel", "plonkard"]
@@ -182,6 +182,15 @@ def test_pieces_match_the_library_and_decode(spark):
     assert {r.doc_id: r.text for r in pieces.decode(encoded, proto).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_piece_ids_tell_whether_texts_come_back(spark, tmp_path):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = [None, "", " two  spaces é 😀", "a mark ▁ of its own"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.piece_ids(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (len(r.ids) > 0, r.unchanged) for r in got} == {0: (False, True), 1: (False, True), 2: (True, True), 3: (True, False)}
+
+
 def test_quality_model_on_held_out_rows():
     rng = random.Random(8)
     good = [say(rng, 60) for _ in range(150)]

@@ -46,7 +46,8 @@ class PieceModel:
             elif not loaded.is_control(i) and not loaded.is_unknown(i):
                 self.ids[piece] = i
                 self.order[piece] = (-loaded.get_score(i), i)
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        byte_of = {i: b for b, i in self.bytes.items()}
+        self.written = [bytes([byte_of[i]]) if i in byte_of else piece.encode() for i, piece in enumerate(self.pieces)]
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers
@@ -121,13 +122,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: the exact inverse of :meth:`encode` for texts without ``▁``."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            else:
-                out += self.pieces[i].encode()
-        return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 _loaded: dict[bytes, PieceModel] = {}
@@ -151,6 +146,18 @@ def encode(docs: DataFrame, proto: bytes) -> DataFrame:
     return docs.select("doc_id", ids("text").alias("ids"))
 
 
+def encode_and_check(docs: DataFrame, proto: bytes) -> DataFrame:
+    """:func:`encode` with ``unchanged``: whether decoding the ids gives the text back. A null text counts as empty."""
+
+    @F.pandas_udf("ids array<int>, unchanged boolean")
+    def both(text: pd.Series) -> pd.DataFrame:
+        known, texts = model(proto), [t or "" for t in text]
+        ids = known.encode(texts)
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "unchanged": [known.decode(i.tolist()) == t for i, t in zip(ids, texts)]})
+
+    return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.unchanged")
+
+
 def decode(encoded: DataFrame, proto: bytes) -> DataFrame:
     """``doc_id`` and ``text`` of encoded rows; a null array is an empty text."""
 

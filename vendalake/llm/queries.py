@@ -50,10 +50,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
+    """SentencePiece ids of every document, and whether they decode to its text."""
     with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
         proto = file.read()
-    return pieces.encode(table(spark, tables_dir, "documents"), proto)
+    return pieces.encode_and_check(table(spark, tables_dir, "documents"), proto)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
