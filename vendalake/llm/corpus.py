@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from weakref import WeakKeyDictionary
 
 import pandas as pd
@@ -57,6 +57,42 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+class Memory(dict):
+    """Results by word that a Python worker keeps, all forgotten before the words take more than ``limit`` bytes or so.
+
+    An entry counts as its characters and 100 bytes more.
+    """
+
+    def __init__(self, limit: int = 60_000_000):
+        super().__init__()
+        self.limit, self.held = limit, 0
+
+    def missing(self, words: set[str]) -> list[str]:
+        """Those of ``words`` whose results the caller has to add now."""
+        new = words.difference(self)
+        size = sum(map(len, new)) + 100 * len(new)
+        if self and self.held + size > self.limit:
+            self.clear()
+            self.held = 0
+            return self.missing(words)
+        self.held += size
+        return list(new)
+
+
+def slices(texts: Iterable[str | None], most: int = 1 << 21) -> Iterator[list[str]]:
+    """The texts in order (null: empty), in lists of about ``most`` characters, so that no step holds a whole batch."""
+    part, size = [], 0
+    for text in texts:
+        text = text if isinstance(text, str) else ""
+        part.append(text)
+        size += len(text) + 100
+        if size > most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def texts(batches: Iterator[pd.DataFrame], column: str = "text") -> Iterator[tuple[pd.DataFrame, list[str]]]:
     """Each pandas batch with its texts as strings (null: empty)."""
     for batch in batches:

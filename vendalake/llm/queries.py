@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendalake.llm import packing, pieces, quality, repeats, rules, secrets, simhash, toxicity, vectors, wrappers
+from vendalake.llm import (
+    divergence, fill_in_middle, packing, pieces, quality, repeats, rules, secrets, simhash, token_counts, toxicity, vectors, wrappers,
+)
 from vendalake.llm.corpus import table
 from vendalake.session import fresh_dir
 
@@ -49,6 +51,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(table(spark, tables_dir, "documents"), packing_tokenizer())
 
 
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and how much of it fits into 1,024 of them."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), packing_tokenizer(), limit=1024)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of every source differs from the other sources of its language."""
+    return divergence.audit(table(spark, tables_dir, "documents"))
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the restored text."""
+    made = fill_in_middle.transform(table(spark, tables_dir, "documents"), seed=7)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
