@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from vendalake.llm.corpus import Memory
 from vendalake.llm import pieces, quality, queries, repeats, toxicity, vectors, wrappers
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -218,7 +219,7 @@ def test_toxicity_model_sees_through_inserted_characters():
     rng = random.Random(9)
     rows = toxic_rows(rng, 400)
     model = toxicity.fit([t for t, _ in rows], np.array([y for _, y in rows]))
-    score = lambda texts: toxicity.probability(toxicity.worst(model, texts, {}), model.slope, model.offset)
+    score = lambda texts: toxicity.probability(toxicity.worst(model, texts, Memory()), model.slope, model.offset)
     fresh = toxic_rows(rng, 200)
     assert ((score([t for t, _ in fresh]) >= 0.5) == [y == 1 for _, y in fresh]).mean() >= 0.97
     assert (score(["ba grum.bok lo", "ba snarffel lo", "ba p l o n k a r d lo", "lo " + "x" * 60]) >= 0.5).tolist() == [True, True, True, False]

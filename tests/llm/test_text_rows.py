@@ -164,7 +164,6 @@ def test_packing_holds_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition())
-    tokenizer.encode_special_tokens = True
     rows = corpus() + [(100, "  two  spaces\n\nand <|endoftext|> it's 12:30 ", 1, "s"), (101, "a \n b\n c\x00d e", 1, "s")]
     ids = {}
     for i, text, *_ in rows:
@@ -189,6 +188,34 @@ def test_packing_holds_every_token_once(spark):
         assert at <= 2048
 
 
+def test_long_texts_without_spaces_are_not_remembered():
+    from vendalake.llm.corpus import Memory
+
+    known = Memory(limit=1000)
+    for word in ("x" * 5000, "short", "y" * 5000, "short"):
+        assert known.missing({word}) == [word]
+        known[word] = 1
+        assert len(known) == 1
+    assert known.missing({"short"}) == []
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch_dir):
+    from vendalake.llm import repeats, toxicity
+
+    import numpy as np
+
+    names = ["_key", "key", "row", "_id", "_spans", "_toxicity", "score", "spans", "component_id", "fp"]
+    text = "a passage that two documents hold, of more than fifty bytes in all"
+    docs = spark.createDataFrame([(1, text, 66), (2, text + " and more", 75), (3, None, None)], "doc_id long, text string, n_chars long")
+    docs = docs.selectExpr("*", *(f"'{n}' AS {n}" for n in names))
+    unlabelled = toxicity.fit([], np.array([]))
+    for kept, rows in ((simhash.keep_first(docs), 3), (repeats.remove_repeats(docs), 3), (toxicity.keep_clean(docs, unlabelled), 3),
+                       (secrets.redact(docs, f"{scratch_dir}/ledger"), 3)):
+        found = kept.collect()
+        assert kept.columns == docs.columns and len(found) == rows
+        assert all(r[n] == n for r in found for n in names)
+
+
 def test_packing_prefers_cheap_sequences():
     import numpy as np
 

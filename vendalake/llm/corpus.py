@@ -72,12 +72,15 @@ class Memory(dict):
         new = words.difference(self)
         size = sum(map(len, new)) + 100 * len(new)
         if self and self.held + size > self.limit:
-            self.clear()
-            self.held = 0
+            self.forget()
             return self.missing(words)
         self.held += size
         return list(new)
 
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
 
 def slices(texts: Iterable[str | None], most: int = 1 << 21) -> Iterator[list[str]]:
     """The texts in order (null: empty), in lists of about ``most`` characters, so that no step holds a whole batch."""

@@ -13,21 +13,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendalake.llm.corpus import stored, texts
+from vendalake.llm.corpus import Memory, stored, texts
 
 CAPACITY = 2048
 #: Id written after each document.
 END_ID = 1
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 300_000
 #: Tokens packed together by one task call.
 GROUP_TOKENS = 1 << 25
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-_TWO_SPACES = re.compile(r"\s\s")
-_words: dict[str, bytes] = {}
+_words = Memory()
 _loaded: list = []
 
 
@@ -53,7 +50,8 @@ class Encoder:
 
     The byte-level splitter never joins text across a single space between two
     visible characters, so words are encoded once with their leading space and
-    looked up afterwards. Texts with longer runs of white space are encoded whole.
+    looked up afterwards. Texts with longer runs of white space are encoded whole, and so
+    are texts that hold a special token: its text is that token, as the tokenizer's library has it.
     """
 
     def __init__(self, definition: str):
@@ -61,24 +59,24 @@ class Encoder:
             import tiktoken
 
             ranks = byte_level_vocabulary(definition)
-            _loaded[:] = [definition, tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})]
-            _words.clear()
-        self.ids = _loaded[1].encode_ordinary
+            special = {x["content"]: x["id"] for x in json.loads(definition)["added_tokens"]}
+            found = re.compile("|".join([r"\s\s", *map(re.escape, special)]))
+            _loaded[:] = [definition, tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), found]
+            _words.forget()
+        _, self.encoding, self.unsplit = _loaded
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        return [array("I", self.ids(x)).tobytes() for x in parts]
+        return [array("I", self.encoding.encode(x, allowed_special="all")).tobytes() for x in parts]
 
     def __call__(self, batch: list[str]) -> list[bytes]:
-        if len(_words) > REMEMBERED:
-            _words.clear()
         out: list = [None] * len(batch)
         split, whole = {}, []
         for i, text in enumerate(batch):
-            if not text or text[0].isspace() or text[-1].isspace() or "\0" in text or _TWO_SPACES.search(text):
+            if not text or text[0].isspace() or text[-1].isspace() or "\0" in text or self.unsplit.search(text):
                 whole.append(i)
             else:
                 split[i] = text.replace(" ", "\0 ").split("\0")
-        new = list(set().union(*split.values()).difference(_words))
+        new = _words.missing(set().union(*split.values()))
         _words.update(zip(new, self._encode(new)))
         for i, words in split.items():
             out[i] = b"".join(map(_words.__getitem__, words))
@@ -147,7 +145,7 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFram
     only where it exceeds a sequence: its full pieces fill sequences of their own,
     and what is left is packed by cost (:func:`assign`) within groups of about
     :data:`GROUP_TOKENS` tokens, dealt at random, so that tasks stay bounded at any
-    input size. Null texts are empty: such a document is its end id alone.
+    input size. Null texts are empty: such a document is its end id alone. Repeated rows are each packed.
 
     One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence, without gaps from 0.

@@ -21,9 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendalake.llm.corpus import Memory, slices
+
 SPACE = "▁"
-#: Distinct words and piece pairs that a Python worker remembers.
-REMEMBERED = 600_000
+#: Piece pairs that a Python worker remembers.
+PAIRS = 600_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -50,9 +52,9 @@ class PieceModel:
         self.written = [bytes([byte_of[i]]) if i in byte_of else piece.encode() for i, piece in enumerate(self.pieces)]
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.words = Memory()  # ids as 32-bit integers
         # Pieces that merging never builds from their own text can't end a place.
-        self.reachable = {p for p in self.ids if self.merged(p) == [p]}
+        self.reachable = {p: p for p in self.ids if self.merged(p) == [p]}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best neighbours, leftmost first."""
@@ -77,7 +79,7 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> None:
         """Encode distinct words into :attr:`words`, sharing the forward table along common prefixes."""
-        if len(self.pairs) > REMEMBERED:
+        if len(self.pairs) > PAIRS:
             self.pairs.clear()
         pairs, reachable = self.pairs, self.reachable
         last: list[str] = [""]
@@ -92,8 +94,8 @@ class PieceModel:
             for end in range(shared + 1, len(word) + 1):
                 # Only one piece fits, so short ones, which are the most frequent, are tried first.
                 for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                    piece = word[start:end]
-                    if piece in reachable:
+                    piece = reachable.get(word[start:end])  # one string for all places, however long the word
+                    if piece:
                         left = last[start]
                         fits = pairs.get((left, piece)) if start else True
                         if fits or fits is None and self.adjacent(left, piece):
@@ -114,10 +116,8 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        self.encode_words(list(set().union(*split).difference(self.words)))
+        self.encode_words(self.words.missing(set().union(*split)))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, s)), np.int32) for s in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -137,11 +137,11 @@ def model(proto: bytes) -> PieceModel:
 
 
 def encode(docs: DataFrame, proto: bytes) -> DataFrame:
-    """``docs`` rows as ``doc_id`` and ``ids``; null and empty texts have an empty array."""
+    """``docs`` rows as ``doc_id`` and ``ids``; null and empty texts have an empty array. Repeated rows each count."""
 
     @F.pandas_udf("array<int>")
     def ids(text: pd.Series) -> pd.Series:
-        return pd.Series(model(proto).encode([t or "" for t in text]), dtype=object)
+        return pd.Series([x for part in slices(text) for x in model(proto).encode(part)], dtype=object)
 
     return docs.select("doc_id", ids("text").alias("ids"))
 
@@ -151,9 +151,12 @@ def encode_and_check(docs: DataFrame, proto: bytes) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, unchanged boolean")
     def both(text: pd.Series) -> pd.DataFrame:
-        known, texts = model(proto), [t or "" for t in text]
-        ids = known.encode(texts)
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "unchanged": [known.decode(i.tolist()) == t for i, t in zip(ids, texts)]})
+        known, ids, unchanged = model(proto), [], []
+        for part in slices(text):
+            found = known.encode(part)
+            ids += found
+            unchanged += [known.decode(i.tolist()) == t for i, t in zip(found, part)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "unchanged": unchanged})
 
     return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.unchanged")
 

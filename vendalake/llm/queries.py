@@ -42,7 +42,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), F.col("failed").isNull().alias("kept"), F.col("failed").alias("failed_rule"),
+        failed.alias("base_failed"), F.col("failed").isNull().alias("kept"),
     )
 
 

@@ -414,6 +414,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass"))
         return pd.Series(out, dtype=object)
 
-    cleaned = _with_spans(docs).withColumn("text", left("text", "_spans"))
-    count = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long")
-    return cleaned.withColumn("n_chars", count).select(*docs.columns)
+    found = _with_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = found.select("row", "_spans", left("text", "_spans").alias("text"))
+    count = F.when(F.col("_spans").isNull(), F.col("row.n_chars")).otherwise(F.length("text")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": count}
+    return cleaned.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -113,7 +113,7 @@ def ordered(docs: DataFrame, rules: tuple[Rule, ...] = RULES, rows: int = SAMPLE
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Counts and the name of a rule that each text fails (``failed``, NULL if it passes all).
+    """Counts and the name of a rule that each text fails (``failed``, NULL if it passes all; of several, any one).
 
     Rules are tried in the order of :func:`ordered`; a text that fails one is not
     tested by the rest. Null and empty texts have no words and fail the first count

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendalake.operators.components import connected_components
@@ -74,10 +74,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     variants = distinct.select(
         "fp", "first", F.explode(F.array(*[F.lit(m).cast("long") for m in ball(distance // 2)])).alias("mask")
     ).select("fp", "first", F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"))
-    variants.createOrReplaceTempView("simhash_variants")
-    met = variants.sparkSession.sql(
-        "SELECT fp, first, min(struct(first, fp)) OVER (PARTITION BY variant) AS head FROM simhash_variants"
-    )
+    met = variants.select("fp", "first", F.min(F.struct("first", "fp")).over(Window.partitionBy("variant")).alias("head"))
     links = met.filter(
         (F.col("head.first") < F.col("first"))
         & (F.bit_count(F.col("fp").bitwiseXOR(F.col("head.fp"))) <= distance)
@@ -101,7 +98,7 @@ def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFram
     if not docs.filter("doc_id IS NULL").isEmpty():
         wide = "decimal(20,0)"
         key = F.coalesce(key.cast(wide), (F.xxhash64("text").cast(wide) + F.lit(Decimal(1 << 64))).cast(wide))
-    keyed = docs.withColumn("_key", key)
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle, distance)
-    left = without(keyed, groups.filter("doc_id > component_id").withColumnRenamed("doc_id", "_key"), "_key")
-    return left.dropDuplicates(["_key"]).select(docs.columns)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle, distance)
+    left = without(keyed, groups.filter("doc_id > component_id").withColumnRenamed("doc_id", "key"), "key")
+    return left.dropDuplicates(["key"]).select("row.*")
