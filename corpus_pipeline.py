@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vendalake.llm import packing, queries, repeats, secrets, simhash, toxicity
-from vendalake.llm.corpus import stored, table, without
+from vendalake.llm.corpus import stored, table
 from vendalake.session import fresh_dir
 
 
