@@ -166,6 +166,17 @@ def test_text_of_the_template_is_left_out(spark):
     assert page_contents(spark, copies) == ["the same story"] * 2
 
 
+def test_headings_that_all_articles_share_stay(spark):
+    bodies = [f"<nav>Home</nav><article><h2>Ingredients</h2><p>flour {i}</p><h2>Method</h2><p>stir {i}</p></article>" for i in range(3)]
+    assert page_contents(spark, bodies) == [f"Ingredients\n\nflour {i}\n\nMethod\n\nstir {i}" for i in range(3)]
+
+
+def test_quotes_enclose_values_only_after_an_equals_sign(spark):
+    bodies = ["<article><p>see <a href=/it's>this one</a></p><p>it's here</p></article>", "<article><p title=\"5\" tall\">high</p></article>",
+              "<article><p title=\"a > b\">more</p><p title='x>y' class=q>less</p></article>"]
+    assert page_contents(spark, bodies) == ["see this one\n\nit's here", "high", "more\n\nless"]
+
+
 def test_pieces_match_the_library_and_decode(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")

@@ -25,7 +25,7 @@ from vendalake.llm.corpus import Memory, slices
 
 SPACE = "▁"
 #: Piece pairs that a Python worker remembers.
-PAIRS = 600_000
+PAIRS = 300_000
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -52,7 +52,7 @@ class PieceModel:
         self.written = [bytes([byte_of[i]]) if i in byte_of else piece.encode() for i, piece in enumerate(self.pieces)]
         self.longest = max(map(len, self.ids))
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = Memory()  # ids as 32-bit integers
+        self.words = Memory(25_000_000)  # ids as 32-bit integers
         # Pieces that merging never builds from their own text can't end a place.
         self.reachable = {p: p for p in self.ids if self.merged(p) == [p]}
 
@@ -149,16 +149,19 @@ def encode(docs: DataFrame, proto: bytes) -> DataFrame:
 def encode_and_check(docs: DataFrame, proto: bytes) -> DataFrame:
     """:func:`encode` with ``unchanged``: whether decoding the ids gives the text back. A null text counts as empty."""
 
-    @F.pandas_udf("ids array<int>, unchanged boolean")
-    def both(text: pd.Series) -> pd.DataFrame:
-        known, ids, unchanged = model(proto), [], []
-        for part in slices(text):
-            found = known.encode(part)
-            ids += found
-            unchanged += [known.decode(i.tolist()) == t for i, t in zip(found, part)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "unchanged": unchanged})
-
-    return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.unchanged")
+    def both(batches):
+        for batch in batches:
+            at = 0
+            for part in slices(batch["text"], 1 << 20):  # handed on at once, so that ids of one slice are held
+                ids = model(proto).encode(part)
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[at:at + len(part)].astype("Int64").array,
+                    "ids": pd.Series(ids, dtype=object),
+                    "unchanged": [model(proto).decode(i.tolist()) == t for i, t in zip(ids, part)],
+                })
+                at += len(part)
+
+    return docs.select("doc_id", "text").mapInPandas(both, "doc_id long, ids array<int>, unchanged boolean")
 
 
 def decode(encoded: DataFrame, proto: bytes) -> DataFrame:

@@ -6,7 +6,7 @@ pages have becomes optional, neighbours of the same kind become a repeated group
 and text becomes a slot. Every page text falls into a slot of its host's wrapper.
 Which slots hold the article is decided per host, once for pages that mark their
 article and once for those that do not. Text that a slot has on all pages belongs
-to the template and is left out.
+to the template and is left out, except within marked articles.
 """
 
 from __future__ import annotations
@@ -21,15 +21,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vendalake.llm.corpus import stored
+
 #: Elements deeper than this count as part of the element at this depth.
 DEPTH = 60
 #: A host's distinct page forms are first aligned in so many parts, then the parts.
 PARTS = 16
 
+#: What a tag holds up to its end. Quotes enclose a value only right after the equals sign.
+_ATTRIBUTES = r"""(?>=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|[^>=])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<",
+    rf"|<(script|style|noscript|template|textarea|svg|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|[^<]+|<",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -251,11 +255,12 @@ def article_slots(slots: dict[str, list]) -> list[dict[str, list[str]]]:
     """Paths, each with the digests of its template texts, that hold the article: those inside marked articles, and the others that are not mostly links.
 
     The second are for pages that have no text in the first. Slots that are aside on most pages are in neither.
+    Inside a marked article nothing is template: headings may be the same in all of them.
     """
     left = [(p, n) for p, n in sorted(slots.items()) if n[2] < 0]
     inside = [p for p, _ in left if marked(tuple(p.split("/")))]
     others = [p for p, n in left if p not in {*inside} and 2 * n[1] <= n[0]]
-    return [{p: slots[p][3] if len(slots[p][4]) > 1 else [] for p in paths} for paths in (inside, others)]
+    return [{p: [] for p in inside}, {p: slots[p][3] if len(slots[p][4]) > 1 else [] for p in others}]
 
 
 def article_text(parts: list[tuple[str, str, int]], choices: list) -> str:
@@ -322,6 +327,7 @@ def extract(pages: DataFrame) -> DataFrame:
         known = {s: json.loads(s) for s in slots.dropna().unique()}
         return pd.Series([article_text(blocks(h or ""), known.get(s, [])) for h, s in zip(html, slots)], dtype=object)
 
-    known = infer(pages).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
+    # Written first, so that the join knows their size and moves no page where they are few.
+    known = stored(infer(pages).select(F.col("host").alias("_host"), F.col("slots").alias("_slots")), "host-wrappers")
     read = pages.select("page_id", "url", "html", host("url").alias("_host"))
     return read.join(known, "_host", "left").select("page_id", "url", article("html", "_slots").alias("text"))
