@@ -56,8 +56,8 @@ def export_by_platform(extract: DataFrame, root: str, clean: bool = True, fmt: s
     keyed = extract.withColumn("dataset", F.col("platform"))
     out = X.clean_report(keyed, passthrough=["dataset"]) if clean else keyed
     datasets = f"{root}/datasets"
+    fs.claim_new(spark, root)
     _writer(out, fmt).option("partitionOverwriteMode", "dynamic").partitionBy("dataset").save(datasets)
-    fs.claim(root)
     # The summary has one row per platform: its row counts are the datasets' sizes.
     rows = [(r["platform"], int(r["rows"])) for r in summary.select("platform", "rows").collect()]
     lo, hi = SUMMARY_RANGE
@@ -133,8 +133,8 @@ def export_csv(ev: DataFrame, path: str, platform: str | None = None, start=None
     one task, as a single downloadable file requires.
     """
     rows = csv_rows(ev, platform, start, end)
+    fs.claim_new(ev.sparkSession, path)
     rows.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    fs.claim(path)
     return rows
 
 
@@ -167,7 +167,6 @@ def export_stats_bundle(ev: DataFrame, root: str, as_of, days: int = 30) -> Data
         path = f"{root}/{name}"
         _labelled(df).write.mode("overwrite").parquet(path)
         rows.append((name, written_rows(spark, path)))
-    fs.claim(root)
     scoped.unpersist()
     return spark.createDataFrame(rows, "result string, row_count bigint")
 
@@ -197,7 +196,6 @@ def export_analysis_bundle(ev: DataFrame, root: str, platform: str | None = None
         path = f"{root}/{name}"
         df.write.mode("overwrite").parquet(path)
         rows.append((name, written_rows(spark, path)))
-    fs.claim(root)
     scoped.unpersist()
     return _counts(spark, rows)
 
@@ -233,8 +231,8 @@ def backup_snapshot(ev: DataFrame, root: str, as_of, name: str = "webhooks_backu
     snap = snapshot_name(name, as_of)
     path = f"{root}/{snap}"
     ordered = ev.orderBy(*X.newest_first()) if "id" in ev.columns else ev.orderBy(F.desc("created_at"))
+    fs.claim_new(spark, path)
     ordered.select(*cols).write.mode("overwrite").parquet(path)
-    fs.claim(path)
     rows = written_rows(spark, path)
     snapshots = sorted(
         ((snapshot_stamp(entry, name), entry) for entry, is_dir in fs.list_dir(spark, root) if is_dir),

@@ -1,23 +1,23 @@
 """The partitioned event table on plain Parquet.
 
-Layout: ``<table>/event_date=YYYY-MM-DD/load_id=<load>/part-*.parquet``.
+Layout: ``<table>/event_date=YYYY-MM-DD/load_id=<load>~<attempt>/part-*.parquet``.
 
 * ``event_date`` (the calendar date of ``created_at``) gives partition pruning
   to every time-scoped query and lets retention drop whole days.
-* ``load_id`` names the batch or micro-batch that wrote the files. Writes use
-  dynamic partition overwrite, so replaying a load replaces exactly that load's
-  files and never duplicates rows; other loads are untouched.
+* ``load_id`` names the batch or micro-batch that wrote the files, and its attempt.
+  Replaying a load makes its newest attempt count and no other (see
+  :mod:`vendalake.sources.manifest`); other loads are untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vendalake.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from vendalake.session import ensure_job_settings
-from vendalake.sources import fs
+from vendalake.sources import fs, manifest
 
 PARTITION_COLUMNS = ["event_date", "load_id"]
 # Named in full, so that a table whose loads held no rows can be read as well.
@@ -50,24 +50,36 @@ def clustered(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def write_load(events: DataFrame, path: str, load_id: str, cluster: bool = True) -> None:
-    """Write one load into the table, replacing that load's earlier files (if any).
+    """Write one load into the table. It takes the place of that load's earlier attempts, whatever dates they hold."""
+    ensure_job_settings(events.sparkSession)
+    attempt = manifest.new_attempt(load_id)
+    out = with_partitions(events, attempt)
+    store(clustered(out) if cluster else out, path, load_id, attempt, PARTITION_COLUMNS)
 
-    Into an existing table the write uses dynamic partition overwrite, which
-    replaces only the (date, load) folders this load writes; a new table is
-    written directly.
-    """
-    spark = events.sparkSession
-    ensure_job_settings(spark)
-    out = with_partitions(events, load_id)
-    if cluster:
-        out = clustered(out)
-    mode = "dynamic" if fs.exists(spark, path) else "static"
-    out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
+
+def store(rows: DataFrame, path: str, load_id: str, attempt: str, partitions: list[str]) -> None:
+    """Write the rows of one attempt and let it count."""
+    spark = rows.sparkSession
+    current = manifest.read(spark, path)
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+    published = manifest.publish(spark, path, current, loads={**current.loads, load_id: attempt})
+    if fs.owned(f"load_id={current.loads.get(load_id)}"):
+        manifest.remove_hidden(spark, path, published)
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every row in the table's folder, whether it counts or not."""
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The event table: 23 canonical columns plus ``event_date`` and ``load_id``."""
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
+    return manifest.read(spark, path).visible(read_files(spark, path))
+
+
+def of_load(load_id: str) -> Column:
+    """Whether a row belongs to a load, in any attempt."""
+    return (F.col("load_id") == load_id) | F.col("load_id").startswith(load_id + "~")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -96,7 +108,7 @@ def new_rows_only(spark: SparkSession, events: DataFrame, path: str, load_id: st
         return events
     stored = (
         read_table(spark, path)
-        .filter(F.col("event_date").isin(dates) & (F.col("load_id") != F.lit(load_id)))
+        .filter(F.col("event_date").isin(dates) & ~of_load(load_id))
         .select("id", "event_date")
     )
     return keyed.join(stored, ["event_date", "id"], "left_anti").drop("event_date")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 _OWNED: set[str] = set()
+_OWNED_NAMES: set[str] = set()
 
 
 def _norm(path: str) -> str:
@@ -80,9 +81,19 @@ def claim(path: str) -> str:
     return path
 
 
+def claim_new(spark: SparkSession, path: str) -> str:
+    """Claim ``path`` before writing it, unless something is there already."""
+    return path if exists(spark, path) else claim(path)
+
+
+def claim_name(name: str) -> None:
+    """Record that this process creates every folder of this name, which no other process uses."""
+    _OWNED_NAMES.add(name)
+
+
 def owned(path: str) -> bool:
     p = _norm(path)
-    return any(p == o or p.startswith(o + "/") for o in _OWNED)
+    return not _OWNED_NAMES.isdisjoint(p.split("/")) or any(p == o or p.startswith(o + "/") for o in _OWNED)
 
 
 def remove_owned(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from vendalake.operators.dashboard import class_measures
 from vendalake.schema import EVENT_SCHEMA
 from vendalake.session import ensure_job_settings
-from vendalake.sources import fs
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,7 +39,6 @@ def unique_customers_aggregate(events: DataFrame, rsd: float = 0.01) -> DataFram
 def _publish(result: DataFrame, out_path: str, checkpoint: str, available_now: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
-        fs.claim(out_path)
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -49,7 +47,6 @@ def _publish(result: DataFrame, out_path: str, checkpoint: str, available_now: b
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    fs.claim(checkpoint)
     if available_now:
         query.awaitTermination()
     return query
@@ -82,8 +79,6 @@ def stream_daily_kpis(spark: SparkSession, source: str, out_path: str, checkpoin
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    fs.claim(out_path)
-    fs.claim(checkpoint)
     if available_now:
         query.awaitTermination()
     return query
