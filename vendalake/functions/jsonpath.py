@@ -27,27 +27,27 @@ WHITESPACE = (
 )
 
 
-_END = "end of payload"
-
-
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL unless the whole text is one JSON value.
 
     The parser stops after the first value and ignores what follows. So the text
-    is read as the first of two array items, whose second marks the end.
+    is read as the first of two array items, whose second marks the end: a digest of
+    the text, which the text itself can't contain.
 
     A key repeated in one object keeps its last value when the session sets
     ``spark.sql.variant.allowDuplicateKeys`` (see ``vendalake.session``).
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
     both = F.filter(
         F.array(F.try_variant_get(items, "$", "array<variant>")),
-        lambda found: (F.size(found) == 2) & (F.try_variant_get(found[1], "$", "string") == _END),
+        lambda found: (F.size(found) == 2) & (F.try_variant_get(found[1], "$", "string") == F.md5(text)),
     )
     return F.get(F.get(both, F.lit(0)), F.lit(0))
 
 
 def _quote(key: str) -> str:
+    if "'" in key and '"' in key:
+        raise ValueError(f"no path can name a key with both kinds of quotes: {key}")
     return f'["{key}"]' if "'" in key else f"['{key}']"
 
 

@@ -562,16 +562,32 @@ def _cakto(wide: bool = True, thousands: bool = False) -> dict[str, Column]:
 
 DIALECTS = {"kirvano": _kirvano, "hubla": _hubla, "braip": _braip, "cakto": _cakto}
 
-_SECRET_FIELD = r'("secret"\s*:\s*)"(?:[^"\\]|\\.)*"'
+_SECRET_FIELD = r'("secret"\s*:\s*)(?:"(?:[^"\\]|\\.)*"|[-+.\w]+)'
 
 
-def mask_secret(platform: Column, body: Column, live: str | None = None) -> Column:
-    """Cakto bodies with the payload ``secret`` value replaced by ``***``.
+def mask_secret(platform: Column, body: Column, parsed: Column, is_object: Column, live: str | None = None) -> Column:
+    """Cakto bodies with the value of the top-level key ``secret``, of whatever type, replaced by ``***``.
 
-    Bodies landed under any other platform text lose the configured secret ``live``.
+    The text stays as sent where the key occurs once. An object that has it elsewhere too is written anew from its
+    parsed values. In a body that is no object every such field is masked, and bodies landed under any other
+    platform text lose the configured secret ``live``.
     """
     other = F.replace(body, F.lit(json.dumps(live)), F.lit('"***"')) if live else body
-    return F.when(platform == "cakto", F.regexp_replace(body, _SECRET_FIELD, '$1"***"')).otherwise(other)
+    secret = J.node(parsed, "secret")
+    replaced = F.regexp_replace(body, _SECRET_FIELD, '$1"***"')
+    once = (F.length(F.replace(body, F.lit('"secret"'), F.lit(""))) == F.length(body) - 8) & body.rlike(r'"secret"\s*:\s*[^\s{\[]')
+    escaped = body.rlike(r"\\u00[4-7]")  # a letter of a key may be written as its number
+    anew = F.to_json(F.transform_values(
+        F.try_variant_get(parsed, "$", "map<string,variant>"),
+        lambda key, value: F.when(key == "secret", F.parse_json(F.lit('"***"'))).otherwise(value),
+    ))
+    masked = (
+        F.when(~F.coalesce(is_object, F.lit(False)), replaced)
+        .when(secret.isNull(), body)
+        .when(once & ~escaped, replaced)
+        .otherwise(anew)
+    )
+    return F.when(platform == "cakto", masked).otherwise(other)
 
 
 def _signature_ok(creds: Credentials) -> Column:
@@ -640,6 +656,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: t
     rooted = [
         *base,
         "v",
+        mask_secret(platform, F.col("body"), F.col("v"), _is_object_body(), creds.payload_secret).alias("raw_data"),
         _is_object_body().alias("is_object"),
         ((platform == "cakto") & F.coalesce(data_truthy, F.lit(False))).alias("under_data"),
         F.when(
@@ -679,7 +696,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: t
                 node_sql.append(f"CASE WHEN platform = '{plat}' THEN {get(root, keys, 'variant')} END AS `{name}`")
             if name in N.need_text:
                 node_sql.append(f"CASE WHEN platform = '{plat}' THEN {get(root, keys, 'string')} END AS `{name}__s`")
-    nodes = SqlStage([*base, "is_object", "cakto_data_bad", *node_sql])
+    nodes = SqlStage([*base, "raw_data", "is_object", "cakto_data_bad", *node_sql])
     kinds = SqlStage(["*", *[f"schema_of_variant(`{n}`) AS `{n}__k`" for n in names if n in N.need_kind]])
     truth_sql = SqlStage(["*", *[f"{_truthy_sql(n)} AS `{n}__t`" for n in names if n in N.need_truth]])
     truth = [
@@ -714,6 +731,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: t
     money = ["*", *[routed(f).alias(f) for f in money_raw]]
     decided = [
         *base,
+        "raw_data",
         "is_object",
         "hubla_version",
         _signature_ok(creds).alias("signature_ok"),
@@ -738,7 +756,7 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: t
         .when(F.coalesce(F.col("_bad_shape"), F.lit(False)), F.lit("bad_shape"))
         .when(too_long | ~F.coalesce(F.col("_fits"), F.lit(True)), F.lit("out_of_range"))
     )
-    final = ["*", reason.alias("reject_reason"), mask_secret(platform, F.col("body"), creds.payload_secret).alias("raw_data")]
+    final = ["*", reason.alias("reject_reason")]
     return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 

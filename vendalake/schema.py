@@ -29,6 +29,16 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Further columns that the stored table may have, read from the payloads.
+WIDE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in
+     ("customer_phone", "offer_name", "offer_id", "utm_campaign", "utm_term", "utm_content")]
+    + [T.StructField("paid_at", T.TimestampNTZType())]
+    + [T.StructField(c, T.StringType()) for c in ("reason", "refund_reason")]
+    + [T.StructField(c, MONEY) for c in ("base_amount", "discount")]
+    + [T.StructField("payment_method_name", T.StringType()), T.StructField("installments", T.IntegerType())]
+)
+
 # Column length limits of the stored table (None: unlimited text).
 TEXT_LIMITS = {
     "platform": 50,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vendalake.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from vendalake.schema import EVENT_COLUMNS, EVENT_SCHEMA, WIDE_SCHEMA
 from vendalake.session import ensure_job_settings
 from vendalake.sources import fs, manifest
 
@@ -28,9 +28,10 @@ TABLE_SCHEMA = T.StructType(
 
 
 def with_partitions(events: DataFrame, load_id: str) -> DataFrame:
-    """Canonical columns plus the partition columns of the event table."""
+    """Canonical columns, the further ones that ``events`` has, and the partition columns of the event table."""
+    fields = [*EVENT_SCHEMA, *(f for f in WIDE_SCHEMA if f.name in events.columns)]
     return events.select(
-        *[F.col(c).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in EVENT_COLUMNS],
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields],
         F.to_date("created_at").alias("event_date"),
         F.lit(load_id).alias("load_id"),
     )
@@ -67,14 +68,18 @@ def store(rows: DataFrame, path: str, load_id: str, attempt: str, partitions: li
         manifest.remove_hidden(spark, path, published)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, wide: bool = False) -> DataFrame:
     """Every row in the table's folder, whether it counts or not."""
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
+    schema = T.StructType([*TABLE_SCHEMA, *WIDE_SCHEMA]) if wide else TABLE_SCHEMA
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The event table: 23 canonical columns plus ``event_date`` and ``load_id``."""
-    return manifest.read(spark, path).visible(read_files(spark, path))
+def read_table(spark: SparkSession, path: str, wide: bool = False) -> DataFrame:
+    """The event table: 23 canonical columns plus ``event_date`` and ``load_id``.
+
+    ``wide`` adds the columns of ``WIDE_SCHEMA``, NULL in files written without them.
+    """
+    return manifest.read(spark, path).visible(read_files(spark, path, wide))
 
 
 def of_load(load_id: str) -> Column:
