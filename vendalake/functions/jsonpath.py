@@ -46,8 +46,6 @@ def parse(text: Column) -> Column:
 
 
 def _quote(key: str) -> str:
-    if "'" in key and '"' in key:
-        raise ValueError(f"no path can name a key with both kinds of quotes: {key}")
     return f'["{key}"]' if "'" in key else f"['{key}']"
 
 
@@ -58,9 +56,11 @@ def path_of(*keys: str | int) -> str:
 
 def node(v: Column, *keys: str | int) -> Column:
     """The sub-value at the given keys (SQL NULL when absent)."""
-    if not keys:
-        return v
-    return F.try_variant_get(v, path_of(*keys), "variant")
+    for i, key in enumerate(keys):
+        if isinstance(key, str) and "'" in key and '"' in key:  # no path can name it
+            entries = F.try_variant_get(node(v, *keys[:i]), "$", "map<string,variant>")
+            return node(F.try_element_at(entries, F.lit(key)), *keys[i + 1:])
+    return F.try_variant_get(v, path_of(*keys), "variant") if keys else v
 
 
 def kind(x: Column) -> Column:

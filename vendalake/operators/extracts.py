@@ -248,79 +248,86 @@ def strip_timezones(ev: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_levels(rows: DataFrame) -> DataFrame:
-    """Explode JSON objects level by level into (platform, row_id, path, json_type) leaves.
-
-    Each level maps objects to their entries; non-empty objects go one level
-    deeper, everything else (scalars, null, arrays, empty objects) is a leaf.
-    The loop stops at the first level without objects, so it runs once per
-    level of nesting (however deep), never once per row.
-    """
-    level = rows.select(
-        "platform", "row_id", F.array().cast("array<string>").alias("prefix"),
-        F.try_variant_get(F.col("v"), "$", "map<string,variant>").alias("entries"),
-    )
-    leaves = None
-    while True:
-        entries = level.select(
-            "platform", "row_id", "prefix", F.explode("entries").alias("key", "value")
-        ).select(
-            "platform", "row_id",
-            F.concat(F.col("prefix"), F.array(F.col("key"))).alias("keys"),
-            "value",
-        )
-        typed = entries.select(
-            "platform", "row_id", "keys", F.array_join("keys", ".").alias("path"), "value",
-            F.when(J.is_null(F.col("value")), F.lit("null"))
-            .when(J.is_object(F.col("value")), F.lit("object"))
-            .when(J.is_array(F.col("value")), F.lit("array"))
-            .when(J.is_string(F.col("value")), F.lit("string"))
-            .when(J.is_boolean(F.col("value")), F.lit("boolean"))
-            .otherwise(F.lit("number")).alias("json_type"),
-        ).persist()
-        deeper = J.is_nonempty_object(F.col("value"))
-        leaf = typed.filter(~deeper).select("platform", "row_id", "keys", "path", "json_type")
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        nxt = typed.filter(deeper)
-        if nxt.isEmpty():
-            break
-        level = nxt.select(
-            "platform", "row_id",
-            F.col("keys").alias("prefix"),
-            F.try_variant_get(F.col("value"), "$", "map<string,variant>").alias("entries"),
-        )
-    return leaves
+def _entries(value: Column, keys: Column) -> Column:
+    """The fields of a JSON object as (keys from the root, value)."""
+    fields = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(fields, lambda f: F.struct(F.concat(keys, F.array(f["key"])).alias("keys"), f["value"].alias("value")))
 
 
 def payload_leaves(ev: DataFrame) -> DataFrame:
-    """(platform, row_id, keys, path, json_type) for every leaf of every object payload."""
+    """(platform, keys, path, json_type, first) for every leaf of every object payload.
+
+    Objects are opened within their row, one level per step; scalars, null, arrays and
+    empty objects are leaves. ``first`` is false where a row has the dotted path already: a key may
+    contain a point.
+    """
     ensure_job_settings(ev.sparkSession)
-    parsed = ev.select("platform", F.col("id").alias("row_id"), J.parse(F.col("raw_data")).alias("v"))
-    return _leaf_levels(parsed.filter(J.is_object(F.col("v"))))
+    parsed = ev.select("platform", "raw_data", J.parse(F.col("raw_data")).alias("v")).filter(J.is_object(F.col("v")))
+    root = F.array().cast("array<string>")
+    opened = lambda leaves: F.flatten(F.transform(
+        leaves, lambda x: F.when(J.is_nonempty_object(x["value"]), _entries(x["value"], x["keys"])).otherwise(F.array(x))
+    ))
+    # A payload is nested no deeper than it has opening braces.
+    steps = F.sequence(F.lit(1), F.length("raw_data") - F.length(F.replace("raw_data", F.lit("{"), F.lit(""))))
+    leaves = F.aggregate(
+        steps, _entries(F.col("v"), root),
+        lambda leaves, _: F.when(F.exists(leaves, lambda x: J.is_nonempty_object(x["value"])), opened(leaves)).otherwise(leaves),
+    )
+    rows = parsed.select("platform", leaves.alias("leaves"))
+    rows = rows.select("platform", "leaves", F.transform("leaves", lambda x: F.array_join(x["keys"], ".")).alias("paths"))
+    value = F.col("leaf.value")
+    return rows.select("platform", "paths", F.posexplode("leaves").alias("place", "leaf")).select(
+        "platform", "leaf.keys", F.get("paths", F.col("place")).alias("path"),
+        F.when(J.is_null(value), F.lit("null"))
+        .when(J.is_object(value), F.lit("object"))
+        .when(J.is_array(value), F.lit("array"))
+        .when(J.is_string(value), F.lit("string"))
+        .when(J.is_boolean(value), F.lit("boolean"))
+        .otherwise(F.lit("number")).alias("json_type"),
+        (F.array_position("paths", F.get("paths", F.col("place"))) == F.col("place") + 1).alias("first"),
+    )
 
 
 def payload_paths(ev: DataFrame) -> DataFrame:
     """Per (platform, leaf path): rows containing it and the JSON types seen there."""
     return payload_leaves(ev).groupBy("platform", "path").agg(
-        F.count_distinct("row_id").alias("rows_present"),
-        F.array_sort(F.collect_set("json_type")).alias("json_types"),
+        F.count_if("first").alias("rows_present"), F.array_sort(F.collect_set("json_type")).alias("json_types")
     )
 
 
+def column_names(paths: list[tuple], prefix: str) -> list[str]:
+    """A name for each path. Names that differ in case only, or come from keys with points, get a number from the second on."""
+    seen: dict[str, int] = {}
+    names = []
+    for path in paths:
+        name = prefix + ".".join(map(str, path))
+        seen[name.lower()] = number = seen.get(name.lower(), 0) + 1
+        while number > 1 and f"{name}_{number}".lower() in seen:
+            number += 1
+        names.append(name if number == 1 else f"{name}_{number}")
+        seen.setdefault(names[-1].lower(), 1)
+    return names
+
+
+#: Columns that flattening makes at most; a payload with data in its keys would make any number.
+MOST_COLUMNS = 5_000
+
+
 def flatten_payload(ev: DataFrame, paths: list | None = None, prefix: str = "raw.") -> DataFrame:
     """Replace raw_data by one text column per leaf path (``raw.<path>``); arrays stay whole.
 
     Without ``paths`` the leaf paths are discovered with one distributed
-    aggregate; only the distinct path names (bounded by the payload schemas,
-    not by the rows) reach the driver.
+    aggregate; only the distinct path names reach the driver, and more than
+    :data:`MOST_COLUMNS` of them are an error. Names that clash get a number (:func:`column_names`).
     """
     if paths is None:
-        paths = sorted(
-            tuple(r["keys"]) for r in payload_leaves(ev).select("keys").distinct().collect()
-        )
+        found = payload_leaves(ev).select("keys").distinct().limit(MOST_COLUMNS + 1).collect()
+        if len(found) > MOST_COLUMNS:
+            raise ValueError(f"payloads have more than {MOST_COLUMNS} paths; name those to keep")
+        paths = sorted(tuple(r["keys"]) for r in found)
     paths = [tuple(p.split(".")) if isinstance(p, str) else tuple(p) for p in paths]
     ensure_job_settings(ev.sparkSession)
     v = J.parse(F.col("raw_data"))
     keep = [F.col(c) for c in ev.columns if c != "raw_data"]
-    flat = [J.text(J.node(v, *p)).alias(prefix + ".".join(p)) for p in paths]
+    flat = [J.text(J.node(v, *p)).alias(name) for p, name in zip(paths, column_names(paths, prefix))]
     return ev.select(*keep, *flat)
