@@ -22,6 +22,7 @@ from vendalake.operators import forecast as FC
 from vendalake.operators import quality as Q
 from vendalake.operators import library as L
 from vendalake.operators import statistics as S
+from vendalake.operators import transactions as TX
 from vendalake.operators import backups as BK
 from vendalake.plans import dashboard as DB
 from vendalake.plans import exports as EX
@@ -278,13 +279,14 @@ def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed, creds = _landed(spark, tables_dir)
-    return NZ.verify_signatures(landed, creds)
+    creds = NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+    verdicts = NZ.verify_signatures(tables.deliveries_raw(spark, tables_dir), creds)
+    return verdicts.dropDuplicates(["delivery_id"])  # after the verdict, so that no body is shuffled
 
 
 def verify_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed, creds = _landed(spark, tables_dir)
-    return NZ.verify_tokens(landed, creds)
+    creds = NZ.Credentials.from_table(tables.secrets(spark, tables_dir))
+    return NZ.verify_tokens(tables.deliveries_raw(spark, tables_dir), creds).dropDuplicates(["delivery_id"])
 
 
 def quarantine_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,6 +341,14 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.redelivery_report(tables.events(spark, tables_dir))
 
 
+def transaction_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TX.transaction_ledger(tables.events(spark, tables_dir))
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TX.product_affinity(tables.events(spark, tables_dir))
+
+
 def approx_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.approx_unique_customers(tables.events(spark, tables_dir))
 
