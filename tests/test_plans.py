@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def test_partitioned_table_prunes_dates(spark, sf0001, scratch_dir):
     eventstore.write_load(tables.events(spark, sf0001), scratch_dir, "p")
     ev = eventstore.read_table(spark, scratch_dir)
     plan = plan_of(D.kpi_summary(ev, "2025-01-01", "2025-01-31"))
-    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date" in plan
+    # Beside the current loads, only the dates asked for are read.
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= ", plan)
 
 
 def test_top_k_is_bounded(spark, sf0001):
