@@ -228,7 +228,7 @@ def landed_sf001(spark, sf001):
 
     creds = NZ.Credentials.from_table(tables.secrets(spark, sf001))
     landed = distinct_deliveries(tables.deliveries_raw(spark, sf001)).persist()
-    return landed, creds, NZ.assess(landed, creds)
+    return landed, creds, NZ.assess(landed, creds, materialize=True)  # read by many tests
 
 
 def _python_secret_ok(body: str, expected: str | None) -> bool:

@@ -18,6 +18,7 @@ EXACT = "decimal(38,10)"
 MONEY_MAX = Decimal("99999999.99")
 # A cast alone also takes type suffixes such as "10f" or "49.90d".
 PLAIN_NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))$"
+GROUPED_THOUSANDS = r"^-?\d{1,3}(\.\d{3})+(,\d+)?\z"
 
 
 def text_number(s: Column) -> tuple[Column, Column]:
@@ -41,12 +42,13 @@ def brl_clean(s: Column, drop_nbsp: bool = True, thousands: bool = False) -> Col
 
     By default ``R$ 1.234,56`` becomes ``1.234.56`` (not a number) and ``R$ 1.234``
     becomes ``1.234``, as the platforms' stored values have always been read.
-    With ``thousands`` points are thousands separators and are dropped first:
-    ``R$ 1.234,56`` reads 1234.56.
+    With ``thousands`` points that group thousands are dropped first: ``R$ 1.234,56``
+    reads 1234.56 and ``1.234`` reads 1234, while ``49.90`` keeps its point.
     """
-    out = F.replace(s, F.lit("R$"), F.lit(""))
     if thousands:
-        out = F.replace(out, F.lit("."), F.lit(""))
+        bare = F.regexp_replace(s, r"R\$|[ \x{a0}]", "")
+        s = F.when(bare.rlike(GROUPED_THOUSANDS), F.replace(s, F.lit("."), F.lit(""))).otherwise(s)
+    out = F.replace(s, F.lit("R$"), F.lit(""))
     out = F.replace(out, F.lit(" "), F.lit(""))
     if drop_nbsp:
         out = F.replace(out, F.lit(" "), F.lit(""))

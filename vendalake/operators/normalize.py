@@ -760,15 +760,15 @@ def _stage_columns(creds: Credentials, wide: bool, thousands: bool, platforms: t
     return [rooted, nodes, kinds, truth_sql, truth, money, decided, final]
 
 
-def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bool = False,
+def assess(dl: DataFrame, creds: Credentials, materialize: bool = False, wide: bool = False,
            thousands: bool = False, platform: str | None = None) -> DataFrame:
     """Every delivery with its verdicts, first reject reason and canonical fields.
 
     Narrow stages only: parse, extract nodes, type them, decide. Input rows
     must already be distinct per delivery_id.
 
-    ``thousands`` reads points in Brazilian price text as thousands separators
-    (``R$ 1.234,56`` is 1234.56); by default such prices are NULL and
+    ``thousands`` reads points that group the thousands of a Brazilian price text
+    as such (``R$ 1.234,56`` is 1234.56); by default such prices are NULL and
     ``R$ 1.234`` is 1.23, as the stored history was read.
 
     ``wide`` adds the extra payload fields of the wide records (phone, offer,
@@ -776,12 +776,14 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
 
     ``platform`` keeps the deliveries of one platform and reads its fields only.
 
-    With ``materialize`` (the default) the result is persisted (memory, then
-    disk). Accepted events and rejects are both read from it, so each body is
-    parsed once; it also keeps the optimizer from inlining the wide field
-    projections into every consumer's filter, which would evaluate them twice
-    and generate methods too large to compile. Lost blocks are recomputed from
-    lineage.
+    The result passes through a generator of one row each. The optimizer moves no
+    filter on generated columns below it; otherwise it would copy the field
+    expressions into every consumer's filter, evaluate them twice and generate
+    methods too large to compile.
+
+    With ``materialize`` the result is persisted instead (memory, then disk), for jobs
+    that write both accepted events and rejects and should parse each body once. The
+    caller unpersists it.
     """
     spark = dl.sparkSession
     ensure_job_settings(spark)
@@ -796,7 +798,9 @@ def assess(dl: DataFrame, creds: Credentials, materialize: bool = True, wide: bo
     out = dl.select(*_BASE, J.parse(F.col("body")).alias("v"))
     for cols in _STAGE_CACHE[key]:
         out = out.selectExpr(*cols) if isinstance(cols, SqlStage) else out.select(*cols)
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if materialize else out
+    if materialize:
+        return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def accepted(assessed: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from vendalake.operators import forecast as FC
 from vendalake.operators import quality as Q
 from vendalake.operators import library as L
 from vendalake.operators import statistics as S
+from vendalake.operators import payloads as PL
 from vendalake.operators import transactions as TX
 from vendalake.operators import backups as BK
 from vendalake.plans import dashboard as DB
@@ -349,6 +350,18 @@ def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TX.product_affinity(tables.events(spark, tables_dir))
 
 
+def open_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.open_payments(tables.events(spark, tables_dir))
+
+
+def commission_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.commission_statement(tables.events(spark, tables_dir))
+
+
+def order_bump_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.order_bump_performance(tables.events(spark, tables_dir))
+
+
 def approx_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.approx_unique_customers(tables.events(spark, tables_dir))
 
