@@ -58,6 +58,19 @@ def test_csv_export_round_trip(spark, odd, scratch_dir):
     assert times == sorted(times, reverse=True)
 
 
+def test_csv_export_keeps_the_order_of_sorted_parts(spark, sf0001, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would join small parts
+    try:
+        rows = EX.export_csv(tables.events(spark, sf0001), f"{scratch_dir}/csv")
+        assert rows.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    file, = glob.glob(f"{scratch_dir}/csv/part-*.csv")
+    with open(file, newline="", encoding="utf-8") as lines:
+        times = [dt.datetime.fromisoformat(row["created_at"]) for row in csv.DictReader(lines)]
+    assert times == [r.created_at for r in rows.collect()] == sorted(times, reverse=True)
+
+
 def test_backup_rotation_keeps_newest(spark, sf0001, scratch_dir):
     ev = tables.events(spark, sf0001)
     results = [

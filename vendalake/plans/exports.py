@@ -18,6 +18,7 @@ from vendalake.functions.taxonomy import event_category
 from vendalake.operators import extracts as X
 from vendalake.operators import library as L
 from vendalake.operators import statistics as S
+from vendalake.session import work_root
 from vendalake.sources import fs
 
 RESULT_SCHEMA = "dataset string, row_count bigint"
@@ -129,10 +130,11 @@ def csv_rows(ev: DataFrame, platform: str | None = None, start=None, end=None) -
 def export_csv(ev: DataFrame, path: str, platform: str | None = None, start=None, end=None) -> DataFrame:
     """Write the matching events as one CSV file (header, CRLF, standard quoting).
 
-    The sort is a distributed range sort; only the final single-file write is
-    one task, as a single downloadable file requires.
+    The rows are sorted in parallel and kept in the checkpoint folder; the one task
+    that a single downloadable file requires only copies them, in order.
     """
-    rows = csv_rows(ev, platform, start, end)
+    work_root(ev.sparkSession)  # sets the checkpoint folder
+    rows = csv_rows(ev, platform, start, end).checkpoint()
     fs.claim_new(ev.sparkSession, path)
     rows.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return rows
