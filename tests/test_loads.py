@@ -87,6 +87,18 @@ def test_compaction_works_on_tables_of_earlier_runs(spark, scratch_dir, monkeypa
     assert ids(maintenance.append_events(event_rows(spark, rows[::4]), table, "l0")) == list(range(40))
 
 
+@pytest.mark.parametrize("name, job", [("compacted", maintenance.compact_events)])
+def test_long_payloads_are_rewritten_by_more_tasks(spark, scratch_dir, monkeypatch, name, job):
+    monkeypatch.setattr(eventstore, "BYTES_PER_TASK", 10_000)
+    payload = F.lit(json.dumps({"total_price": "1.497,00", "note": "x" * 1000}))
+    rows = event_rows(spark, [(i, DAY + dt.timedelta(seconds=i)) for i in range(40)])
+    table = f"{scratch_dir}/t"
+    eventstore.write_load(rows.withColumns({"platform": F.lit("kirvano"), "raw_data": payload}), table, "a")
+    job(spark, table)
+    assert len(glob.glob(f"{table}/event_date=*/load_id={name}~*/*.parquet")) >= 4
+    assert ids(eventstore.read_table(spark, table)) == list(range(40))
+
+
 def test_retention_keeps_the_rest_of_the_boundary_day(spark, scratch_dir):
     table = f"{scratch_dir}/t"
     rows = [(i, DAY + dt.timedelta(hours=7 * i)) for i in range(12)]
