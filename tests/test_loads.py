@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vendalake.operators.normalize import Credentials
 from vendalake.plans.ingest import ingest_deliveries, read_rejects
 from vendalake.plans.repair import repair_table
+from vendalake.plans.widen import widen_table
 from vendalake.schema import DELIVERY_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from vendalake.sources import eventstore, fs, maintenance, manifest
 
@@ -88,7 +89,7 @@ def test_compaction_works_on_tables_of_earlier_runs(spark, scratch_dir, monkeypa
     assert ids(maintenance.append_events(event_rows(spark, rows[::4]), table, "l0")) == list(range(40))
 
 
-@pytest.mark.parametrize("name, job", [("compacted", maintenance.compact_events), ("repaired", repair_table)])
+@pytest.mark.parametrize("name, job", [("compacted", maintenance.compact_events), ("repaired", repair_table), ("widened", widen_table)])
 def test_long_payloads_are_rewritten_by_more_tasks(spark, scratch_dir, monkeypatch, name, job):
     monkeypatch.setattr(eventstore, "BYTES_PER_TASK", 10_000)
     payload = F.lit(json.dumps({"total_price": "1.497,00", "note": "x" * 1000}))
