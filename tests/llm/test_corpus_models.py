@@ -59,6 +59,24 @@ def test_repeated_bytes(spark, monkeypatch, contexts):
     assert sorted((str(r[0]), *r[1:]) for r in got.collect()) == sorted(want)
 
 
+def test_contexts_are_indexed_in_small_groups(spark, monkeypatch):
+    whole = repeats.earlier
+
+    def bounded(texts, holders):
+        assert sum(map(len, texts)) < 8_000
+        return whole(texts, holders)
+
+    monkeypatch.setattr(repeats, "earlier", bounded)
+    monkeypatch.setattr(repeats, "INDEXED", 2_000)
+    monkeypatch.setattr(repeats, "SLICE", 10, raising=False)
+    rng = random.Random(5)
+    shared = [say(rng, 30) for _ in range(200)]
+    rows = [(i, say(rng, 3) + shared[i % 200] + say(rng, 3), "en", "s", 1) for i in range(400)]
+    gone = removed(rows)
+    got = repeats.repeated_bytes(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == {i: len(gone[i]) for i, *_ in rows}
+
+
 def test_removing_repeats_keeps_rows_and_characters(spark):
     rows = passages()
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "7 AS spans")

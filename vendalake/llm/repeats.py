@@ -22,8 +22,10 @@ from vendalake.llm.corpus import discard, stored
 
 LENGTH = 50
 GRAM = 20
-#: Bytes of text that are hashed, or indexed, at once.
-HASHED, INDEXED = 1 << 17, 1 << 20
+#: Bytes of text that are hashed, or indexed, at once. An index takes about 120 bytes for each.
+HASHED, INDEXED = 1 << 17, 1 << 18
+#: Contexts that a task handles at once.
+SLICE = 2_000
 #: An anchor with more contexts than this compares single strings instead of an index.
 CONTEXTS = 20_000
 
@@ -267,21 +269,29 @@ def _texts_of(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         F.collect_list(F.struct("anchor", "context", "place", "several")).alias("wanted")
     )
 
+    columns = ["anchor", "context", "first", "several", "bytes"]
+
     def cut(batches):
+        rows = []
         for batch in batches:
-            rows = []
-            for doc, text, wanted in zip(batch["holder"], batch["text"], batch["wanted"]):
+            for doc, text, *wanted in batch.itertuples(index=False, name=None):
                 data = _bytes(text)
-                for w in wanted:
-                    at, count = divmod(w["place"], 64)
+                for anchor, context, place, several in zip(*wanted):
+                    at, count = divmod(int(place), 64)
                     part = data[at:at + count + LENGTH - 1]
                     # Rows that share an id may hold another text at this place.
                     if len(part) == count + LENGTH - 1:
-                        rows.append((w["anchor"], w["context"], doc, w["several"], part))
-            yield pd.DataFrame(rows, columns=["anchor", "context", "first", "several", "bytes"])
+                        rows.append((anchor, context, doc, several, part))
+                if len(rows) >= SLICE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("holder")).mapInPandas(
-        cut, "anchor long, context long, first long, several long, bytes binary"
+    # One array of numbers for each field takes far less memory in Python than an array of structs.
+    return (
+        docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("holder"))
+        .select("holder", "text", "wanted.anchor", "wanted.context", "wanted.place", "wanted.several")
+        .mapInPandas(cut, "anchor long, context long, first long, several long, bytes binary")
     )
 
 
@@ -299,9 +309,7 @@ def _marked(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             starts = earlier(every["bytes"].tolist(), every["first"].to_numpy(np.int64))
             return every.assign(places=[places_of(s) for s in starts])[["anchor", "context", "places"]][[bool(s) for s in starts]]
 
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (whole.iloc[at:at + SLICE] for whole in batches for at in range(0, len(whole), SLICE)):
             if size > INDEXED:
                 # An anchor that goes on in this batch is finished first.
                 rest = int((batch["anchor"] == held[-1]["anchor"].iloc[-1]).sum())

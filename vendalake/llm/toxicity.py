@@ -120,7 +120,7 @@ class Model:
 def worst(model: Model, texts: Iterable[str | None], known: Memory) -> np.ndarray:
     """Highest word margin of each text, new words scored together; a text without words gets the constant part."""
     out = []
-    for part in slices(texts):
+    for part in slices(texts, 1 << 19):
         found = [words(t) for t in part]
         new = known.missing(set().union(*found))
         known.update(zip(new, model.margins(new).tolist()))
