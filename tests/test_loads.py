@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vendalake.operators.normalize import Credentials
 from vendalake.plans.ingest import ingest_deliveries, read_rejects
-from vendalake.plans.repair import repair_table
+from vendalake.plans.repair import repair_table, with_amounts
 from vendalake.plans.widen import widen_table
 from vendalake.schema import DELIVERY_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from vendalake.sources import eventstore, fs, maintenance, manifest
@@ -113,3 +113,19 @@ def test_retention_keeps_the_rest_of_the_boundary_day(spark, scratch_dir):
     assert eventstore.read_files(spark, table).filter(F.col("created_at") < F.lit(cut)).count() == 0
     late = maintenance.append_events(event_rows(spark, [(99, DAY)]), table, "late")
     assert 99 in ids(late)
+
+
+def test_amounts_are_joined_in_as_many_parts_as_the_table_needs(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    events = event_rows(spark, [(i, DAY) for i in range(40)])
+    restored = events.filter("id < 9").selectExpr("id", "platform", "created_at", "CAST(5 AS DECIMAL(10,2)) AS amount")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = with_amounts(events, restored, 20)
+        assert joined.rdd.getNumPartitions() == 20
+        assert ids(joined.filter("amount = 5")) == list(range(9)) and joined.count() == 40
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -30,6 +30,14 @@ def restored_amounts(events: DataFrame) -> DataFrame:
     return found.select(F.col("delivery_id").alias("id"), "platform", F.col("received_at").alias("created_at"), "amount")
 
 
+def with_amounts(events: DataFrame, restored: DataFrame, tasks: int) -> DataFrame:
+    """``events`` with the restored amounts filled in, joined in ``tasks`` parts at least."""
+    parts = max(tasks, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # The join deals out the events, payloads included, as the amounts are dealt here.
+    values = restored.repartition(parts, *KEY).dropDuplicates(KEY).withColumnRenamed("amount", "restored")
+    return events.join(values, KEY, "left").withColumn("amount", F.coalesce("amount", "restored")).drop("restored")
+
+
 def repair_table(spark: SparkSession, table: str) -> DataFrame:
     """Write the restored amounts into a stored event table, all else unchanged; returns the events that gained one.
 
@@ -39,11 +47,5 @@ def repair_table(spark: SparkSession, table: str) -> DataFrame:
     restored = restored_amounts(eventstore.read_table(spark, table)).checkpoint()
     if restored.isEmpty():
         return restored
-    values = restored.dropDuplicates(KEY).withColumnRenamed("amount", "restored")
-
-    def repaired(events: DataFrame) -> DataFrame:
-        amount = F.coalesce("amount", "restored")
-        return events.join(values, KEY, "left").withColumn("amount", amount).drop("restored")
-
-    maintenance.rewrite_table(spark, table, "repaired", repaired)
+    maintenance.rewrite_table(spark, table, "repaired", lambda events, tasks: with_amounts(events, restored, tasks))
     return restored

@@ -14,5 +14,5 @@ def widen_table(spark: SparkSession, table: str) -> DataFrame:
     The table's own columns stay as they are. Loads appended later have no such values until
     the job runs again.
     """
-    maintenance.rewrite_table(spark, table, "widened", widen_events)
+    maintenance.rewrite_table(spark, table, "widened", lambda events, _: widen_events(events))
     return eventstore.read_table(spark, table, wide=True).drop("load_id")
