@@ -13,6 +13,7 @@ from vendalake.plans.repair import repair_table, with_amounts
 from vendalake.plans.widen import widen_table
 from vendalake.schema import DELIVERY_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from vendalake.sources import eventstore, fs, maintenance, manifest
+from vendalake.sources.deliveries import distinct_deliveries
 
 DAY = dt.datetime(2025, 5, 1, 9)
 
@@ -129,3 +130,14 @@ def test_amounts_are_joined_in_as_many_parts_as_the_table_needs(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_large_loads_are_split_beyond_the_shuffle_setting(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(eventstore, "BYTES_PER_TASK", 2_000)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    landed = deliveries(spark, [(i, DAY, "made up " * 200) for i in range(60)])
+    single = distinct_deliveries(landed.union(landed))
+    assert single.rdd.getNumPartitions() > 3 * parts and single.count() == 60
+    rows = event_rows(spark, [(i, DAY + dt.timedelta(seconds=i)) for i in range(60)]).withColumn("raw_data", F.lit("x" * 1000))
+    assert ids(maintenance.append_events(rows, f"{scratch_dir}/t", "a")) == list(range(60))
+    assert len(glob.glob(f"{scratch_dir}/t/event_date=*/*/*.parquet")) > 2 * parts
