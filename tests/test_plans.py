@@ -42,7 +42,13 @@ def test_time_scope_reaches_the_reader(spark, sf0001):
 def test_partitioned_table_prunes_dates(spark, sf0001, scratch_dir):
     eventstore.write_load(tables.events(spark, sf0001), scratch_dir, "p")
     ev = eventstore.read_table(spark, scratch_dir)
-    plan = plan_of(D.kpi_summary(ev, "2025-01-01", "2025-01-31"))
+    length = "spark.sql.maxMetadataStringLength"  # by default the plan's text breaks off amid the filters
+    before = spark.conf.get(length)
+    try:
+        spark.conf.set(length, "10000")
+        plan = plan_of(D.kpi_summary(ev, "2025-01-01", "2025-01-31"))
+    finally:
+        spark.conf.set(length, before)
     # Beside the current loads, only the dates asked for are read.
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= ", plan)
 
