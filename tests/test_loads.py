@@ -141,3 +141,20 @@ def test_large_loads_are_split_beyond_the_shuffle_setting(spark, scratch_dir, mo
     rows = event_rows(spark, [(i, DAY + dt.timedelta(seconds=i)) for i in range(60)]).withColumn("raw_data", F.lit("x" * 1000))
     assert ids(maintenance.append_events(rows, f"{scratch_dir}/t", "a")) == list(range(60))
     assert len(glob.glob(f"{scratch_dir}/t/event_date=*/*/*.parquet")) > 2 * parts
+
+
+def test_stored_events_are_looked_up_in_as_many_parts_as_a_load_needs(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(eventstore, "BYTES_PER_TASK", 2_000)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    rows = event_rows(spark, [(i, DAY + dt.timedelta(seconds=i)) for i in range(60)]).withColumn("raw_data", F.lit("x" * 1000))
+    eventstore.write_load(rows.filter("id < 9"), f"{scratch_dir}/t", "a")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        fresh = eventstore.new_rows_only(spark, rows, f"{scratch_dir}/t", "b")
+        assert fresh.rdd.getNumPartitions() > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert ids(fresh) == list(range(9, 60))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
