@@ -6,6 +6,7 @@ All texts, insults included, are made up for these tests.
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -283,3 +284,15 @@ def test_empty_tables(spark):
     assert repeats.repeated_bytes(docs).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert wrappers.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_fitting_words_holds_few_vectors_at_once():
+    rng = random.Random(8)
+    plain = list({"".join(rng.choices("abcdefghijklmnop", k=20)) for _ in range(3000)})
+    tracemalloc.start()
+    try:
+        toxicity.fit_words(INSULTS, plain, landmarks=10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 15_000_000

@@ -29,6 +29,8 @@ LANDMARKS = 300
 TELLING = 3
 #: Part of the clean texts left out of fitting that may score one half or more.
 FALSE_ALARMS = 0.005
+#: Words whose subsequences are held at once while fitting, and bytes of word scores that are kept.
+SLICE, KNOWN = 500, 10_000_000
 #: Weight lost with each character between the letters of a subsequence.
 DECAY = 0.5
 #: Characters that a subsequence may skip in all.
@@ -128,28 +130,34 @@ def worst(model: Model, texts: Iterable[str | None], known: Memory) -> np.ndarra
     return np.array(out, float)
 
 
-def kernel(rows: list, landmarks: list) -> np.ndarray:
-    """Kernel values of every row against every landmark."""
+def kernel(names: list[str], landmarks: list) -> np.ndarray:
+    """Kernel values of every word against every landmark; only the vectors of :data:`SLICE` words are held at once."""
     used = np.unique(np.concatenate([index for index, _ in landmarks]))
-    place = np.full(TABLE, len(used))  # subsequences that no landmark has share a row of zeros
+    place = np.full(TABLE, len(used), np.int32)  # subsequences that no landmark has share a row of zeros
     place[used] = np.arange(len(used))
     dense = np.zeros((len(used) + 1, len(landmarks)), np.float32)
     for j, (index, value) in enumerate(landmarks):
         dense[place[index], j] = value
-    return np.array([value.astype(np.float32) @ dense[place[index]] for index, value in rows], float).reshape(len(rows), -1)
+    out = np.empty((len(names), len(landmarks)))
+    for at in range(0, len(names), SLICE):
+        for i, (index, value) in enumerate(features(names[at:at + SLICE]), at):
+            out[i] = value.astype(np.float32) @ dense[place[index]]
+    return out
 
 
 def fit_words(positive: list[str], negative: list[str], landmarks: int) -> tuple[np.ndarray, float]:
     """Table of subsequence weights and constant part that separate two lists of words."""
     half = landmarks // 2
-    chosen = features([*positive[:half], *negative[:half]])
-    values, vectors = np.linalg.eigh(kernel(chosen, chosen))
+    names = [*positive[:half], *negative[:half]]
+    chosen = features(names)
+    values, vectors = np.linalg.eigh(kernel(names, chosen))
     keep = values > 1e-6 * values.max()
     # Nystroem: kernel values become coordinates in which the kernel is a plain product.
     root = vectors[:, keep] / np.sqrt(values[keep])
-    points = kernel(features([*positive, *negative]), chosen) @ root
-    every = np.arange(points.shape[1] + 1)
-    rows = [(every, np.append(p, 1.0)) for p in points]
+    points = np.ones((len(positive) + len(negative), root.shape[1] + 1))
+    points[:, :-1] = kernel([*positive, *negative], chosen) @ root
+    every = np.arange(points.shape[1])
+    rows = [(every, p) for p in points]
     signs = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     cost = np.repeat([100.0, 10.0], [len(positive), len(negative)])  # insults are few
     weights = fit_svm(rows, signs, len(every), cost, rounds=30)
@@ -170,13 +178,13 @@ def fit(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, rounds
     """
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(TABLE), 0.0, 1.0, float(np.log(1 / 3)))
-    one: dict[str, str] = {}  # a word that many texts share is held once
-    found = [{one.setdefault(w, w) for w in words(t)} for t in texts]
     learn = np.arange(len(texts)) % 4 != 3
     if len(set(labels[learn].tolist())) < 2:
         learn[:] = True
-    bad = [set(w) for w in dict.fromkeys(frozenset(w) for w, y, k in zip(found, labels, learn) if y and k and w)]  # copies count once
-    good = Counter(x for w, y, k in zip(found, labels, learn) if not y and k for x in w)
+    one: dict[str, str] = {}  # a word that many texts share is held once
+    toxic = (frozenset(one.setdefault(w, w) for w in words(t)) for t, y, k in zip(texts, labels, learn) if y and k)
+    bad = [w for w in dict.fromkeys(toxic) if w]  # copies count once
+    good = Counter(x for t, y, k in zip(texts, labels, learn) if not y and k for x in words(t))
     rate = Counter(x for w in bad for x in w)
     clue = {x: (n + 0.5) / (good[x] + 0.5) for x, n in rate.items()}
     telling = {x: n for x, n in rate.items() if n >= TELLING and x not in good}
@@ -200,7 +208,7 @@ def fit(texts: list[str], labels: np.ndarray, landmarks: int = LANDMARKS, rounds
         share = labels.mean()
         return Model(np.zeros(TABLE), 0.0, 1.0, float(np.log(share / (1 - share))))
     left = ~learn if len(set(labels[~learn].tolist())) == 2 else learn
-    margins = worst(model, [t for t, k in zip(texts, left) if k], Memory())
+    margins = worst(model, [t for t, k in zip(texts, left) if k], Memory(KNOWN))
     slope, offset = fit_sigmoid(margins, labels[left])
     if not labels[left].all():
         offset = min(offset, -slope * float(np.quantile(margins[labels[left] == 0], 1 - FALSE_ALARMS)))
